@@ -14,14 +14,21 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from eventrecon.config import ReconcileParams, utc
+from eventrecon.config import ID_FIELDS, ReconcileParams, utc
+from eventrecon.functions.messages import typed_key
 from eventrecon.operators import logs as L
 from eventrecon.operators import matching as M
 from eventrecon.operators import quality as Q
 from eventrecon.operators import warehouse as W
+from eventrecon.plans import exports as EX
+from eventrecon.plans import incremental as INC
+from eventrecon.plans import many_windows as MW
+from eventrecon.plans import sinks as S
 from eventrecon.plans.reconcile import Reconciliation
 from eventrecon.sources import export_pages as X
+from eventrecon.session import new_output_dir
 from eventrecon.sources.tables import Tables
 
 STREAM_TITLE = "app install checks"
@@ -352,3 +359,162 @@ def normalize_utc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_slice_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.export_slice_completeness(Tables(spark, tables_dir).export_pages)
+
+
+# --- many windows in one job --------------------------------------------------
+
+def sliding_window_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    streams = L.resolve_streams(t.log_streams, STREAM_TITLE)
+    return MW.sliding_window_losses(
+        spark, t.log_messages, t.warehouse_events, streams, utc(2026, 2, 2), utc(2026, 3, 1),
+        dt.timedelta(hours=1), 24, MAIN_RUN.phrase, MAIN_RUN.event,
+    ).select("as_of", "source", "lost_accounts")
+
+
+def lookback_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    streams = L.resolve_streams(t.log_streams, STREAM_TITLE)
+    return MW.lookback_sensitivity(
+        spark, t.log_messages, t.warehouse_events, streams, utc(2026, 2, 20, 12), [6, 12, 24, 48, 72, 168],
+        MAIN_RUN.phrase, MAIN_RUN.event,
+    ).select("hours", "source", "lost_accounts")
+
+
+# --- jobs that write their output ---------------------------------------------
+
+MERGED_SCHEMA = T.StructType([
+    T.StructField("timestamp", T.TimestampType()), T.StructField("source", T.StringType()),
+    T.StructField("payment_account_id", T.LongType()), T.StructField("device_id", T.StringType()),
+    T.StructField("_merge", T.StringType()),
+])
+MISSING_SCHEMA = T.StructType(MERGED_SCHEMA.fields[:4])
+RAW_SCHEMA = T.StructType([
+    T.StructField("timestamp", T.TimestampType()), T.StructField("source", T.StringType()),
+    T.StructField("message", T.StringType()),
+])
+PARSED_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField(f, T.StringType()) for f in ID_FIELDS])
+LOSSES_SCHEMA = T.StructType([T.StructField("source", T.StringType()), T.StructField("lost_accounts", T.LongType())])
+STATUS_SCHEMA = T.StructType([T.StructField("_merge", T.StringType()), T.StructField("accounts", T.LongType())])
+REPORT_SCHEMAS = {"raw": RAW_SCHEMA, "parsed": PARSED_SCHEMA, "merged": MERGED_SCHEMA, "missing": MISSING_SCHEMA,
+                  "losses": LOSSES_SCHEMA, "status_counts": STATUS_SCHEMA}
+
+
+def write_reports(run: Reconciliation, out_dir: str) -> dict[str, str]:
+    """Write every report of a run as a CSV folder under ``out_dir``; returns the paths."""
+    paths = {}
+    run.persist()
+    try:
+        for name, df in run.reports().items():
+            paths[name] = f"{out_dir}/{name}"
+            S.write_csv(df, paths[name])
+    finally:
+        run.unpersist()
+    return paths
+
+
+def reconcile_losses(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole job: writes raw, parsed, merged, missing, status counts and losses; returns losses."""
+    out_dir = out_dir or new_output_dir(spark, "reconcile_losses")
+    _, run = _run(spark, tables_dir)
+    paths = write_reports(run, out_dir)
+    return S.read_csv(spark, paths["losses"], LOSSES_SCHEMA, na_words=False)
+
+
+def report_csv_sinks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the four row-level reports and returns the rows read back from each."""
+    out_dir = out_dir or new_output_dir(spark, "report_csv_sinks")
+    _, run = _run(spark, tables_dir)
+    reports = {k: v for k, v in run.reports().items() if k in ("raw", "parsed", "merged", "missing")}
+    run.persist()
+    try:
+        for name, df in reports.items():
+            S.write_csv(df, f"{out_dir}/{name}")
+    finally:
+        run.unpersist()
+    counts = [
+        S.read_csv(spark, f"{out_dir}/{name}", REPORT_SCHEMAS[name], na_words=False)
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("report"), "rows")
+        for name in reports
+    ]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def parsed_csv_scan(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the parsed log table as headed CSV and reads it back typed."""
+    out_dir = out_dir or new_output_dir(spark, "parsed_csv_scan")
+    logs = Tables(spark, tables_dir).log_messages
+    parsed = L.with_id_fields(logs.select(*L.RAW_COLUMNS))
+    S.write_csv(parsed, out_dir)
+    back = S.read_csv(spark, out_dir, PARSED_SCHEMA)
+    return back.withColumn("payment_account_id", typed_key("payment_account_id"))
+
+
+def dedupe_log_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the log table with each message id once; returns the written table."""
+    out_dir = out_dir or new_output_dir(spark, "dedupe_log_messages")
+    Q.dedupe_log_messages(Tables(spark, tables_dir).log_messages).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def ingest_export_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes typed log rows and quarantined records from the search-API pages; returns the rows."""
+    out_dir = out_dir or new_output_dir(spark, "ingest_export_pages")
+    good, bad = X.ingest_export_pages(Tables(spark, tables_dir).export_pages)
+    good.write.mode("overwrite").parquet(f"{out_dir}/logs")
+    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/logs")
+
+
+EXPORT_RUN = ReconcileParams(as_of=utc(2026, 3, 2), hours=168)
+
+
+def reconcile_from_exports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reconciles the search-API pages against the warehouse; writes typed, quarantined and missing rows."""
+    out_dir = out_dir or new_output_dir(spark, "reconcile_from_exports")
+    t = Tables(spark, tables_dir)
+    run, quarantine = EX.reconcile_from_exports(t.export_pages, t.warehouse_events, EXPORT_RUN)
+    run.window.write.mode("overwrite").parquet(f"{out_dir}/logs")
+    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    typed = spark.read.parquet(f"{out_dir}/logs")
+    run = Reconciliation(None, t.warehouse_events, EXPORT_RUN, window=typed)
+    S.write_csv(run.missing, f"{out_dir}/missing")
+    return run.losses
+
+
+def reconcile_scheduled_runs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Loss report of every scheduled run, written partitioned by run id."""
+    out_dir = out_dir or new_output_dir(spark, "reconcile_scheduled_runs")
+    t = Tables(spark, tables_dir)
+    out = MW.reconcile_scheduled_runs(t.log_messages, t.warehouse_events, t.check_runs)
+    out.write.mode("overwrite").partitionBy("run_id").parquet(out_dir)
+    return spark.read.parquet(out_dir).select(F.col("run_id").cast("long"), "source", "lost_accounts")
+
+
+def reconcile_daily_partitions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily loss partitions for February 2026, resumable from ``out_dir``."""
+    out_dir = out_dir or new_output_dir(spark, "reconcile_daily_partitions")
+    t = Tables(spark, tables_dir)
+    streams = L.resolve_streams(t.log_streams, STREAM_TITLE)
+    days = [dt.date(2026, 2, 1) + dt.timedelta(days=i) for i in range(29)]
+    return INC.reconcile_daily_partitions(spark, t.log_messages, t.warehouse_events, streams, days, out_dir,
+                                          MAIN_RUN.phrase, MAIN_RUN.event)
+
+
+def lost_account_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ledger of accounts lost in the daily 24-hour runs without a row cap."""
+    out_dir = out_dir or new_output_dir(spark, "lost_account_ledger")
+    t = Tables(spark, tables_dir)
+    runs = t.check_runs.where((F.col("hours") == 24) & F.col("max_rows").isNull())
+    return INC.lost_account_ledger(spark, t.log_messages, t.warehouse_events, runs, out_dir, MAIN_RUN.event)
+
+
+def delivered_accounts_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Account table of delivered installs, upserted per insertion day."""
+    out_dir = out_dir or new_output_dir(spark, "delivered_accounts_upsert")
+    t = Tables(spark, tables_dir)
+    return INC.delivered_accounts_upsert(spark, t.warehouse_events, MAIN_RUN.event, out_dir)
