@@ -30,6 +30,8 @@ from eventrecon.plans.reconcile import Reconciliation
 from eventrecon.sources import export_pages as X
 from eventrecon.session import new_output_dir
 from eventrecon.sources.tables import Tables
+from eventrecon.streaming import monitors as ST
+from eventrecon.streaming.sources import stream_parquet
 
 STREAM_TITLE = "app install checks"
 MAIN_RUN = ReconcileParams(as_of=utc(2026, 2, 16), hours=72, node="lg-n06")
@@ -518,3 +520,41 @@ def delivered_accounts_upsert(spark: SparkSession, tables_dir: str, out_dir: str
     out_dir = out_dir or new_output_dir(spark, "delivered_accounts_upsert")
     t = Tables(spark, tables_dir)
     return INC.delivered_accounts_upsert(spark, t.warehouse_events, MAIN_RUN.event, out_dir)
+
+
+# --- streaming ----------------------------------------------------------------
+
+def stream_parsed_logs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Streams the log table into the parsed table, each message id once; returns the table."""
+    out_dir = out_dir or new_output_dir(spark, "stream_parsed_logs")
+    logs = stream_parquet(spark, Tables(spark, tables_dir).path("log_messages"))
+    ST.run_to_end(ST.parsed_logs_stream(logs, out_dir))
+    return ST.read_parsed_logs(spark, out_dir)
+
+
+def stream_phrase_volume_by_window(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Streams install-check messages into ten-minute per-node counts; returns the counts."""
+    out_dir = out_dir or new_output_dir(spark, "stream_phrase_volume_by_window")
+    t = Tables(spark, tables_dir)
+    streams = L.resolve_streams(t.log_streams, STREAM_TITLE)
+    logs = stream_parquet(spark, t.path("log_messages"))
+    ST.run_to_end(ST.phrase_volume_stream(logs, out_dir, streams, MAIN_RUN.phrase))
+    return ST.read_phrase_volume(spark, out_dir)
+
+
+def stream_losses_by_source(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Streams the log table through the loss monitor of the main run; returns the latest report."""
+    out_dir = out_dir or new_output_dir(spark, "stream_losses_by_source")
+    t = Tables(spark, tables_dir)
+    streams = L.resolve_streams(t.log_streams, STREAM_TITLE)
+    logs = stream_parquet(spark, t.path("log_messages"))
+    ST.run_to_end(ST.losses_stream(logs, t.warehouse_events, MAIN_RUN, out_dir, streams))
+    return ST.read_loss_report(spark, out_dir)
+
+
+def stream_export_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Streams search-API responses into typed log rows, each page once; returns the rows."""
+    out_dir = out_dir or new_output_dir(spark, "stream_export_ingest")
+    pages = stream_parquet(spark, Tables(spark, tables_dir).path("export_pages"))
+    ST.run_to_end(ST.export_ingest_stream(pages, out_dir))
+    return ST.read_export_logs(spark, out_dir)

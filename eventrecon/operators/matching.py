@@ -229,10 +229,17 @@ def _ranked(top: DataFrame, order, cols) -> DataFrame:
 
 def top_fanout_accounts(keyed: DataFrame, aligned: DataFrame, n: int = 20,
                         key: str = "payment_account_id") -> DataFrame:
-    """Accounts whose log rows times delivered rows make the largest share of the merged report."""
+    """Delivered accounts whose log rows times delivered rows make the largest share of the merged report.
+
+    Delivered accounts that no window row mentions count with zero log rows.
+    """
     left = keyed.where(F.col(key) > 0).groupBy(key).agg(F.count(F.lit(1)).alias("log_rows"))
     right = aligned.where(F.col(key) > 0).groupBy(key).agg(F.count(F.lit(1)).alias("warehouse_rows"))
-    fan = left.join(right, key).withColumn("merged_rows", F.col("log_rows") * F.col("warehouse_rows"))
+    fan = (
+        right.join(left, key, "left")
+        .withColumn("log_rows", F.coalesce("log_rows", F.lit(0)))
+        .withColumn("merged_rows", F.col("log_rows") * F.col("warehouse_rows"))
+    )
     order = [F.col("merged_rows").desc(), F.col(key).asc()]
     return _ranked(fan.orderBy(*order).limit(n), order, [key, "log_rows", "warehouse_rows", "merged_rows"])
 

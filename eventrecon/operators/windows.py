@@ -121,14 +121,17 @@ def lost_pairs(tagged: DataFrame, window_params: DataFrame, warehouse_reduced: D
                windows: list[str], key: str) -> DataFrame:
     """(window, key, node set) for keys with no delivered row in that window's bounds.
 
+    The node set holds the non-null sources that logged the key in the window
+    (empty when every such row lacks a source).
+
     ``window_params`` holds ``windows`` columns, ``since_date`` and ``event``.
     Null and non-positive keys are lost without a join.
     """
     bounds = window_bounds(tagged, windows)
     params = window_params.join(bounds, windows)
+    # Rows without a node still decide which keys are lost; they add no node.
     per_key = (
-        tagged.where(F.col("source").isNotNull())
-        .groupBy(*windows, key)
+        tagged.groupBy(*windows, key)
         .agg(F.collect_set("source").alias("_sources"))
         .join(params, windows)
     )
