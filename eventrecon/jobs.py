@@ -28,6 +28,7 @@ from eventrecon.plans import many_windows as MW
 from eventrecon.plans import sinks as S
 from eventrecon.plans.reconcile import Reconciliation
 from eventrecon.sources import export_pages as X
+from eventrecon.sources import warehouse as WS
 from eventrecon.session import new_output_dir
 from eventrecon.sources.tables import Tables
 from eventrecon.streaming import monitors as ST
@@ -558,3 +559,11 @@ def stream_export_ingest(spark: SparkSession, tables_dir: str, out_dir: str | No
     pages = stream_parquet(spark, Tables(spark, tables_dir).path("export_pages"))
     ST.run_to_end(ST.export_ingest_stream(pages, out_dir))
     return ST.read_export_logs(spark, out_dir)
+
+
+# --- warehouse query ----------------------------------------------------------
+
+def warehouse_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delivered-events query run on the warehouse table with bound parameters."""
+    t = Tables(spark, tables_dir)
+    return WS.delivered_events_query(spark, t.warehouse_events, MAIN_RUN.date_bound, MAIN_RUN.event)

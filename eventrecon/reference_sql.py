@@ -526,6 +526,11 @@ FROM (SELECT DISTINCT * FROM warehouse_events WHERE event = 'install_create' AND
 GROUP BY payment_account_id
 """
 
+SEARCH_WINDOW_ROWS = f"""
+WITH {_W}
+SELECT {_utc('"timestamp"')} AS "timestamp", source, message FROM w
+"""
+
 # Report name -> reference SQL.
 BY_REPORT = {
     "select_log_window": SELECT_LOG_WINDOW,
@@ -535,6 +540,8 @@ BY_REPORT = {
     "parsed_logs": PARSED_LOGS,
     "typed_log_keys": TYPED_LOG_KEYS,
     "delivered_events": DELIVERED_EVENTS,
+    "warehouse_scan": DELIVERED_EVENTS,
+    "log_search_scan": SEARCH_WINDOW_ROWS,
     "align_to_log_start": ALIGN_TO_LOG_START,
     "lookback_date": LOOKBACK_DATE,
     "match_events": MATCH_EVENTS,

@@ -15,6 +15,9 @@ deduplication, joins) stays in built-in expressions.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,8 +31,8 @@ PAGE_SIZE = 1000
 def _record_reader(na_words: tuple[str, ...]):
     """Build the per-body record reader.
 
-    Built in a closure so that it is shipped to executors by value: tasks need
-    only the standard library, not this package.
+    Tasks need only the standard library; the module ships itself to the
+    executors by value (``register_pickle_by_value`` below).
     """
     import codecs
     import csv
@@ -62,6 +65,11 @@ def _record_reader(na_words: tuple[str, ...]):
 
 decode_body, body_records = _record_reader(NA_WORDS)
 
+# Code of this module that runs in tasks is shipped to the executors by value,
+# so executors need PySpark only, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 
 def _record_schema(keep: T.StructType) -> T.StructType:
     return T.StructType(
