@@ -100,6 +100,8 @@ def explode_records(pages: DataFrame, keep: list[str], body: str = "body") -> Da
                     out["timestamp"].append(rec[1])
                     out["source"].append(rec[2])
                     out["message"].append(rec[3])
+            if not out["record_no"]:
+                continue  # header-only pages; an empty frame would carry no column types
             frame = pd.DataFrame(out, columns=schema.fieldNames())
             frame["record_no"] = frame["record_no"].astype("int32")
             yield frame
