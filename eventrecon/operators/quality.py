@@ -78,16 +78,27 @@ def log_volume_by_minute(logs: DataFrame, phrase: str) -> DataFrame:
 def log_gap_detection(logs: DataFrame, minutes: float = 15.0) -> DataFrame:
     """Silences longer than ``minutes`` between consecutive distinct times of each node.
 
-    Partitioned by node and ordered by time; a node's distinct timestamps are
-    one sorted run, which Spark sorts with spilling, not in memory.
+    Two times less than one bucket apart can never be a gap, so it is enough to
+    reduce each node to its first and last time per minute (a partial
+    aggregation, so a node holding a third of all rows is spread over all
+    tasks) and compare each bucket's last time with the next bucket's first.
+    The ordered pass per node then runs over at most one row per minute of
+    the data's time span, however many rows the node logged.
     """
-    times = logs.where(F.col("source").isNotNull()).select("source", "timestamp").distinct()
-    w = Window.partitionBy("source").orderBy("timestamp")
-    gaps = times.withColumn("gap_end", F.lead("timestamp").over(w)).where(F.col("gap_end").isNotNull())
-    gap_minutes = (F.unix_micros("gap_end") - F.unix_micros("timestamp")) / 60e6
-    return gaps.select(
-        "source", F.col("timestamp").alias("gap_start"), "gap_end", gap_minutes.alias("gap_minutes")
-    ).where(F.col("gap_minutes") > minutes)
+    unit = "minute" if minutes >= 1 else "second"
+    per_bucket = (
+        logs.where(F.col("source").isNotNull())
+        .groupBy("source", F.date_trunc(unit, "timestamp").alias("_b"))
+        .agg(F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"))
+    )
+    w = Window.partitionBy("source").orderBy("_b")
+    gaps = per_bucket.select(
+        "source", F.col("_last").alias("gap_start"), F.lead("_first").over(w).alias("gap_end")
+    ).where(F.col("gap_end").isNotNull())
+    gap_minutes = (F.unix_micros("gap_end") - F.unix_micros("gap_start")) / 60e6
+    return gaps.select("source", "gap_start", "gap_end", gap_minutes.alias("gap_minutes")).where(
+        F.col("gap_minutes") > minutes
+    )
 
 
 def message_key_inventory(logs: DataFrame) -> DataFrame:

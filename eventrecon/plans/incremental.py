@@ -139,23 +139,30 @@ def lost_account_ledger(spark: SparkSession, logs: DataFrame, warehouse: DataFra
 
 # --- delivered-account upsert -------------------------------------------------
 
-def upsert_delivered_batch(spark: SparkSession, batch: DataFrame, batch_day: dt.date, table_dir: str,
-                           key: str = "payment_account_id") -> None:
-    """Upsert one insertion-day batch of delivered rows.
-
-    The batch's per-account contribution (first and last event time, distinct
-    rows) replaces partition ``batch_day`` of the contribution table, so
-    applying a batch twice changes nothing and batches commute.
+def upsert_delivered_batches(spark: SparkSession, rows: DataFrame, day_col: str, table_dir: str,
+                             key: str = "payment_account_id") -> None:
+    """Upsert insertion-day batches of delivered rows; ``day_col`` names each row's batch day.
+
+    Each batch's per-account contribution (first and last event time,
+    distinct rows) replaces partition ``batch_day`` of the contribution table,
+    so applying a batch twice changes nothing and batches commute.  Several
+    batches are applied by one job; each still replaces only its own partition.
     """
-    contrib = batch.distinct().groupBy(key).agg(
+    contrib = rows.distinct().groupBy(key, day_col).agg(
         F.min("datetime").alias("first_datetime"),
         F.max("datetime").alias("last_datetime"),
         F.count(F.lit(1)).alias("installs"),
-    ).withColumn("batch_day", F.lit(batch_day))
+    ).withColumnRenamed(day_col, "batch_day")
     (contrib.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_day").parquet(f"{table_dir}/contributions"))
 
 
+def upsert_delivered_batch(spark: SparkSession, batch: DataFrame, batch_day: dt.date, table_dir: str,
+                           key: str = "payment_account_id") -> None:
+    """Upsert one insertion-day batch of delivered rows."""
+    upsert_delivered_batches(spark, batch.withColumn("_batch_day", F.lit(batch_day)), "_batch_day", table_dir, key)
+
+
 def delivered_account_table(spark: SparkSession, table_dir: str, key: str = "payment_account_id") -> DataFrame:
     """The account table: contributions of all applied batches folded per account.
 
@@ -170,14 +177,19 @@ def delivered_account_table(spark: SparkSession, table_dir: str, key: str = "pay
 
 
 def delivered_accounts_upsert(spark: SparkSession, warehouse: DataFrame, event: str, table_dir: str,
-                              key: str = "payment_account_id") -> DataFrame:
-    """Apply the delivered rows batch by batch in insertion-day order, then write the account table."""
+                              key: str = "payment_account_id", days_per_job: int = 7) -> DataFrame:
+    """Apply the delivered rows in insertion-day batches, oldest first, then write the account table.
+
+    ``days_per_job`` consecutive batches are applied by one job, so the table
+    is scanned once per group of days rather than once per day.
+    """
     rows = warehouse.where((F.col("event") == F.lit(event)) & (F.col(key) > 0)).withColumn(
         "_day", F.to_date("inserted_at")
     )
     days = [r._day for r in rows.select("_day").distinct().orderBy("_day").collect()]
-    for d in days:
-        upsert_delivered_batch(spark, rows.where(F.col("_day") == F.lit(d)).drop("_day"), d, table_dir, key)
+    for i in range(0, len(days), days_per_job):
+        chunk = days[i:i + days_per_job]
+        upsert_delivered_batches(spark, rows.where(F.col("_day").isin(chunk)), "_day", table_dir, key)
     table = delivered_account_table(spark, table_dir, key)
     table.write.mode("overwrite").parquet(f"{table_dir}/accounts")
     return spark.read.parquet(f"{table_dir}/accounts")
