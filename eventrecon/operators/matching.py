@@ -2,8 +2,10 @@
 
 Matching is by account only: one delivered row of an account covers all of its
 log rows, whatever node, device or time.  Keys that are null, zero or negative
-can never match (the delivered side holds positive keys only), so they bypass
-the shuffle joins: they would otherwise pile into one or two hot partitions.
+can never match (the delivered side holds positive keys only).  They are
+joined on a spread of negative stand-in keys instead of their own value, so
+they neither pile into one or two hot partitions of a shuffle join nor need a
+second scan of the window to be handled apart.
 
 Summaries never join raw rows.  Both sides are first reduced per key
 (map-side partial aggregation collapses hot accounts before the shuffle), so a
@@ -13,7 +15,7 @@ partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventrecon.config import BOTH, LEFT_ONLY, RIGHT_ONLY
@@ -28,9 +30,23 @@ def delivered_keys(aligned: DataFrame, key: str = "payment_account_id") -> DataF
     return aligned.select(key).where(F.col(key) > 0).distinct()
 
 
-def _matchable(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+# Rows whose key cannot match are spread over this many stand-in join keys.
+_UNMATCHABLE_SPREAD = 4096
+
+
+def join_key(df: DataFrame, key: str) -> Column:
+    """The key where it can match; otherwise a negative stand-in taken from a hash of the row."""
     k = F.col(key)
-    return df.where(k > 0), df.where(k.isNull() | (k <= 0))
+    spread = -1 - F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(_UNMATCHABLE_SPREAD))
+    return F.when(k > 0, k).otherwise(spread)
+
+
+def _with_join_key(df: DataFrame, key: str) -> DataFrame:
+    return df.withColumn("_jk", join_key(df, key))
+
+
+def _keys_as_join_keys(keys: DataFrame, key: str) -> DataFrame:
+    return keys.select(F.col(key).alias("_jk"))
 
 
 def mark_delivered(df: DataFrame, keys: DataFrame, key: str = "payment_account_id") -> DataFrame:
@@ -38,22 +54,15 @@ def mark_delivered(df: DataFrame, keys: DataFrame, key: str = "payment_account_i
 
     ``keys`` must be distinct, so no row is repeated.
     """
-    positive, other = _matchable(df, key)
-    hits = keys.select(key).withColumn("_hit", F.lit(True))
-    matched = positive.join(hits, key, "left")
-    unmatched = other.withColumn("_hit", F.lit(None).cast("boolean"))
-    out = matched.unionByName(unmatched)
+    hits = _keys_as_join_keys(keys, key).withColumn("_hit", F.lit(True))
+    out = _with_join_key(df, key).join(hits, "_jk", "left").drop("_jk")
     label = F.when(F.col("_hit"), F.lit(BOTH)).otherwise(F.lit(LEFT_ONLY))
     return out.withColumn("_merge", label).drop("_hit")
 
 
 def missing_events(keyed: DataFrame, keys: DataFrame, key: str = "payment_account_id") -> DataFrame:
-    """Window rows whose key is null or not delivered; repeated rows stay.
-
-    A left anti join for positive keys, unioned with the rows that cannot match.
-    """
-    positive, other = _matchable(keyed, key)
-    return positive.join(keys.select(key), key, "left_anti").unionByName(other)
+    """Window rows whose key is null or not delivered; repeated rows stay (a left anti join)."""
+    return _with_join_key(keyed, key).join(_keys_as_join_keys(keys, key), "_jk", "left_anti").drop("_jk")
 
 
 def replicate(df: DataFrame, n: str) -> DataFrame:
@@ -77,9 +86,8 @@ def match_events(keyed: DataFrame, aligned: DataFrame, key: str = "payment_accou
     times.  The delivered side is first reduced to (key, n), so the join stays
     one-to-one per key and the n copies are generated after it.
     """
-    counts = aligned.where(F.col(key) > 0).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    positive, other = _matchable(keyed, key)
-    joined = positive.join(counts, key, "left").unionByName(other.withColumn("_n", F.lit(None).cast("long")))
+    counts = aligned.where(F.col(key) > 0).groupBy(F.col(key).alias("_jk")).agg(F.count(F.lit(1)).alias("_n"))
+    joined = _with_join_key(keyed, key).join(counts, "_jk", "left").drop("_jk")
     label = F.when(F.col("_n") > 0, F.lit(BOTH)).otherwise(F.lit(LEFT_ONLY))
     cols = [c for c in keyed.columns]
     return replicate(joined.withColumn("_merge", label), "_n").select(*cols, "_merge")

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventrecon.operators.logs import page_order
+from eventrecon.operators.matching import join_key
 
 
 def _seconds(c: Column) -> Column:
@@ -125,7 +126,7 @@ def lost_pairs(tagged: DataFrame, window_params: DataFrame, warehouse_reduced: D
     (empty when every such row lacks a source).
 
     ``window_params`` holds ``windows`` columns, ``since_date`` and ``event``.
-    Null and non-positive keys are lost without a join.
+    Null and non-positive keys never match; they join on spread stand-in keys.
     """
     bounds = window_bounds(tagged, windows)
     params = window_params.join(bounds, windows)
@@ -135,19 +136,16 @@ def lost_pairs(tagged: DataFrame, window_params: DataFrame, warehouse_reduced: D
         .agg(F.collect_set("source").alias("_sources"))
         .join(params, windows)
     )
-    k = F.col(key)
-    cannot_match = per_key.where(k.isNull() | (k <= 0))
     wh = warehouse_reduced.select(
         F.col(key).alias("_wk"), F.col("event").alias("_we"), F.col("date").alias("_wd"), "_latest"
     )
     cond = (
-        (F.col(key) == F.col("_wk"))
+        (F.col("_jk") == F.col("_wk"))
         & (F.col("event") == F.col("_we"))
         & (F.col("_wd") >= F.col("since_date"))
         & (F.col("_latest") >= F.col("_bound"))
     )
-    unmatched = per_key.where(k > 0).join(wh, cond, "left_anti")
-    return unmatched.unionByName(cannot_match)
+    return per_key.withColumn("_jk", join_key(per_key, key)).join(wh, cond, "left_anti").drop("_jk")
 
 
 def window_losses(tagged: DataFrame, window_params: DataFrame, warehouse: DataFrame, windows: list[str],
