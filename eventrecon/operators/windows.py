@@ -128,14 +128,15 @@ def lost_pairs(tagged: DataFrame, window_params: DataFrame, warehouse_reduced: D
     ``window_params`` holds ``windows`` columns, ``since_date`` and ``event``.
     Null and non-positive keys never match; they join on spread stand-in keys.
     """
-    bounds = window_bounds(tagged, windows)
-    params = window_params.join(bounds, windows)
+    # One aggregation feeds both the keys and the bounds, so the window rows are
+    # scanned and shuffled once (the second use reuses the same exchange).
     # Rows without a node still decide which keys are lost; they add no node.
-    per_key = (
-        tagged.groupBy(*windows, key)
-        .agg(F.collect_set("source").alias("_sources"))
-        .join(params, windows)
+    reduced = tagged.groupBy(*windows, key).agg(
+        F.collect_set("source").alias("_sources"), F.min("timestamp").alias("_kmin")
     )
+    bounds = reduced.groupBy(*windows).agg(F.min("_kmin").alias("_bound"))
+    params = window_params.join(bounds, windows)
+    per_key = reduced.drop("_kmin").join(params, windows)
     wh = warehouse_reduced.select(
         F.col(key).alias("_wk"), F.col("event").alias("_we"), F.col("date").alias("_wd"), "_latest"
     )
