@@ -19,8 +19,12 @@ def _dataset_dir(data_root: str, name: str) -> str:
     return path
 
 
+# Reports of the packaged jobs; the search-API reports need a server and are checked elsewhere.
+REPORTS = sorted(name for name in BY_REPORT if hasattr(jobs, name))
+
+
 @pytest.mark.parametrize("dataset", DATASETS)
-@pytest.mark.parametrize("report", sorted(BY_REPORT))
+@pytest.mark.parametrize("report", REPORTS)
 def test_report_matches_reference_sql(spark, data_root, dataset, report, scratch_dir):
     tables = _dataset_dir(data_root, dataset)
     job = getattr(jobs, report)
