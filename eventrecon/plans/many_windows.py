@@ -102,3 +102,34 @@ def daily_windows(spark: SparkSession, logs: DataFrame, warehouse: DataFrame, st
     out = out.withColumn("day", F.date_sub(F.to_date("as_of"), 1)).drop("as_of")
     wanted = F.col("day").isin(list(days))
     return out.where(wanted).select("day", "source", "lost_accounts")
+
+
+def daily_loss_rates(spark: SparkSession, logs: DataFrame, warehouse: DataFrame, streams,
+                     days: list[dt.date], phrase: str, event: str, key: str = "payment_account_id") -> DataFrame:
+    """Logged and lost distinct accounts per UTC day and node, and the lost share.
+
+    Day d's window is ``[d, d + 1 day]`` with warehouse date bound d, as in the
+    daily partitions.  Every node that logged a row that day is listed, with 0
+    lost accounts when nothing was lost.
+    """
+    first = dt.datetime.combine(min(days), dt.time(), dt.timezone.utc) + dt.timedelta(days=1)
+    last = dt.datetime.combine(max(days), dt.time(), dt.timezone.utc) + dt.timedelta(days=1)
+    step = dt.timedelta(days=1)
+    tagged = WN.tag_periodic_windows(_window_rows(logs, streams, phrase, key), step, step, first, last, out="as_of")
+    params = tagged.select("as_of").distinct().select(
+        "as_of", F.to_date(F.col("as_of") - F.make_dt_interval(days=F.lit(1))).alias("since_date"),
+        F.lit(event).alias("event"),
+    )
+    since = min(days)
+    lost = WN.window_losses(tagged, params, warehouse, ["as_of"], key, [event], since)
+    logged = tagged.where(F.col("source").isNotNull()).groupBy("as_of", "source").agg(
+        F.count_distinct(key).alias("logged_accounts")
+    )
+    out = logged.join(lost, ["as_of", "source"], "left").withColumn(
+        "lost_accounts", F.coalesce("lost_accounts", F.lit(0)).cast("long")
+    )
+    rate = F.when(F.col("logged_accounts") > 0, F.col("lost_accounts") / F.col("logged_accounts"))
+    day = F.date_sub(F.to_date("as_of"), 1)
+    return out.select(day.alias("day"), "source", "logged_accounts", "lost_accounts", rate.alias("loss_rate")).where(
+        F.col("day").isin(list(days))
+    )

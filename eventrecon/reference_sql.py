@@ -433,10 +433,10 @@ FROM per ORDER BY rank LIMIT 10
 """
 
 
-def _many_windows(windows: str, window_cols: str, bound_date: str, out_cols: str) -> str:
-    """Losses per window for a table of windows ``ws(<window_cols>, start_t, end_t)``."""
+def _many_windows_ctes(windows: str, window_cols: str, bound_date: str) -> str:
+    """CTEs over a table of windows ``ws(<window_cols>, start_t, end_t)``: tagged rows ``t`` and ``lost`` rows."""
     return f"""
-WITH ws AS ({windows}),
+ws AS ({windows}),
 r AS (
     SELECT "timestamp", source, {_typed(_field("payment_account_id"))} AS k FROM log_messages
     WHERE stream_id IN (SELECT stream_id FROM log_streams WHERE title = '{_TITLE}')
@@ -451,6 +451,13 @@ lost AS (
         WHERE e.payment_account_id = t.k AND e.event = 'install_create' AND e.payment_account_id > 0
           AND e."date" >= {bound_date} AND e.datetime >= b.bound)
 )
+"""
+
+
+def _many_windows(windows: str, window_cols: str, bound_date: str, out_cols: str) -> str:
+    """Losses per window for a table of windows ``ws(<window_cols>, start_t, end_t)``."""
+    return f"""
+WITH {_many_windows_ctes(windows, window_cols, bound_date)}
 SELECT {out_cols}, source, count(DISTINCT k) AS lost_accounts FROM lost WHERE source IS NOT NULL
 GROUP BY ALL
 """
@@ -475,6 +482,21 @@ RECONCILE_DAILY_PARTITIONS = _many_windows(
     "day", "t.day", "day",
 )
 
+_DAYS = (
+    "SELECT CAST(timezone('UTC', d) AS DATE) AS day, d AS start_t, d + INTERVAL 1 DAY AS end_t "
+    "FROM (SELECT unnest(generate_series(TIMESTAMPTZ '2026-02-01 00:00:00+00', "
+    "TIMESTAMPTZ '2026-03-01 00:00:00+00', INTERVAL 1 DAY)) AS d)"
+)
+
+LOSS_RATE_BY_SOURCE_DAY = f"""
+WITH {_many_windows_ctes(_DAYS, "day", "t.day")},
+logged AS (SELECT day, source, count(DISTINCT k) AS logged_accounts FROM t WHERE source IS NOT NULL GROUP BY 1, 2),
+lost_n AS (SELECT day, source, count(DISTINCT k) AS lost_accounts FROM lost WHERE source IS NOT NULL GROUP BY 1, 2)
+SELECT day, source, logged_accounts, coalesce(lost_accounts, 0) AS lost_accounts,
+       CASE WHEN logged_accounts > 0 THEN coalesce(lost_accounts, 0) / logged_accounts END AS loss_rate
+FROM logged LEFT JOIN lost_n USING (day, source)
+"""
+
 _RUN_LOST = f"""
 runs_w AS (
     SELECT c.run_id, c.as_of, c.hours, c.event, c.max_rows, l."timestamp", l.source, l.message,
@@ -584,6 +606,7 @@ BY_REPORT = {
     "sliding_window_losses": SLIDING_WINDOW_LOSSES,
     "lookback_sensitivity": LOOKBACK_SENSITIVITY,
     "reconcile_daily_partitions": RECONCILE_DAILY_PARTITIONS,
+    "loss_rate_by_source_day": LOSS_RATE_BY_SOURCE_DAY,
     "reconcile_scheduled_runs": RECONCILE_SCHEDULED_RUNS,
     "lost_account_ledger": LOST_ACCOUNT_LEDGER,
     "delivered_accounts_upsert": DELIVERED_ACCOUNTS_UPSERT,
