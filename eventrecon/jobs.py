@@ -218,8 +218,7 @@ def first_delivery_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = _run(spark, tables_dir)[1]
     k = r.key
     matched = r.keyed.where(F.col(k) > 0).join(r.keys, k, "left_semi")
-    rows = matched.select("message_id", "timestamp", k).withColumn("_row", F.monotonically_increasing_id())
-    out = asof(rows, r.aligned, k)
+    out = asof(matched.select("message_id", "timestamp", k), r.aligned, k)
     delay = (F.unix_micros("delivered_at") - F.unix_micros("timestamp")) / 1000.0
     return out.select("message_id", "timestamp", k, "delivered_at", delay.alias("delay_ms"))
 
@@ -230,7 +229,7 @@ def delivery_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = _run(spark, tables_dir)[1]
     k = r.key
     matched = r.keyed.where((F.col(k) > 0) & F.col("source").isNotNull()).join(r.keys, k, "left_semi")
-    rows = matched.select("source", "timestamp", k).withColumn("_row", F.monotonically_increasing_id())
+    rows = matched.select("source", "timestamp", k)
     delay = (F.unix_micros("delivered_at") - F.unix_micros("timestamp")) / 1000.0
     delays = asof(rows, r.aligned, k).select("source", delay.alias("d")).where(F.col("d").isNotNull())
     q = F.percentile_approx("d", [0.5, 0.9, 0.99], 10_000)

@@ -23,31 +23,32 @@ def first_delivery_asof(rows: DataFrame, delivered: DataFrame, key: str, ts: str
                         dts: str = "datetime", bucket: str = "hour") -> DataFrame:
     """``rows`` plus ``delivered_at``: earliest ``delivered[dts]`` of the same key with ``dts >= ts``.
 
-    ``rows`` needs a unique ``_row`` id column; it is kept.
+    Each row travels through the computation as one struct, so no row id is
+    needed to join answers back (ids assigned after a shuffle are not stable
+    when a stage is recomputed).  Repeated rows each get their answer.
     """
-    left = rows.select("_row", key, F.col(ts).alias("_t"), F.lit(0).alias("_side"))
+    left = rows.select(
+        F.struct(*[F.col(c) for c in rows.columns]).alias("_p"), F.col(key).alias("_k"),
+        F.col(ts).alias("_t"), F.lit(0).alias("_side"),
+    )
     right = delivered.where(F.col(key).isNotNull()).select(
-        F.lit(None).cast("long").alias("_row"), key, F.col(dts).alias("_t"), F.lit(1).alias("_side")
+        F.lit(None).cast(left.schema["_p"].dataType).alias("_p"), F.col(key).alias("_k"),
+        F.col(dts).alias("_t"), F.lit(1).alias("_side"),
     )
     both = left.unionByName(right).withColumn("_b", F.date_trunc(bucket, "_t"))
     # Log rows sort before deliveries at the same instant, so "following" includes equal times.
     following = (
-        Window.partitionBy(key, "_b")
+        Window.partitionBy("_k", "_b")
         .orderBy("_t", "_side")
         .rowsBetween(Window.currentRow, Window.unboundedFollowing)
     )
     delivered_t = F.when(F.col("_side") == 1, F.col("_t"))
-    in_bucket = both.withColumn("_next", F.min(delivered_t).over(following))
+    in_bucket = both.withColumn("_next", F.min(delivered_t).over(following)).where(F.col("_side") == 0)
 
-    per_bucket = both.groupBy(key, "_b").agg(F.min(delivered_t).alias("_bmin"))
-    later = Window.partitionBy(key).orderBy(F.col("_b").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    per_bucket = both.groupBy("_k", "_b").agg(F.min(delivered_t).alias("_bmin"))
+    later = Window.partitionBy("_k").orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.withColumn("_later", F.min("_bmin").over(later)).drop("_bmin")
 
-    answers = (
-        in_bucket.where(F.col("_side") == 0)
-        .join(per_bucket, [key, "_b"])
-        .select("_row", F.coalesce("_next", "_later").alias("delivered_at"))
+    return in_bucket.join(per_bucket, ["_k", "_b"]).select(
+        "_p.*", F.coalesce("_next", "_later").alias("delivered_at")
     )
-    return rows.join(answers, "_row")
