@@ -63,8 +63,11 @@ def preview_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.preview_logs(_run(spark, tables_dir)[1].window)
 
 
-def parsed_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.parsed_logs(Tables(spark, tables_dir).log_messages)
+def parsed_logs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the parsed log table (identifiers as verbatim text) as Parquet; returns the written table."""
+    out_dir = out_dir or new_output_dir(spark, "parsed_logs")
+    L.parsed_logs(Tables(spark, tables_dir).log_messages).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def typed_log_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,12 +90,18 @@ def lookback_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- matching and summaries ---------------------------------------------------
 
-def match_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir)[1].merged
+def match_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the merged report as a headed CSV folder; returns the merged rows."""
+    merged = _run(spark, tables_dir)[1].merged
+    S.write_csv(merged, out_dir or new_output_dir(spark, "merged"))
+    return merged
 
 
-def missing_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir)[1].missing
+def missing_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the missing report as a headed CSV folder; returns the missing rows."""
+    missing = _run(spark, tables_dir)[1].missing
+    S.write_csv(missing, out_dir or new_output_dir(spark, "missing"))
+    return missing
 
 
 def losses_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
