@@ -30,6 +30,10 @@ def delivered_keys(aligned: DataFrame, key: str = "payment_account_id") -> DataF
     return aligned.select(key).where(F.col(key) > 0).distinct()
 
 
+# Relative standard deviation of approximate distinct counts: 1% keeps a 5% error bound
+# beyond five standard deviations, for a 16 KB sketch per group.
+APPROX_RSD = 0.01
+
 # Rows whose key cannot match are spread over this many stand-in join keys.
 _UNMATCHABLE_SPREAD = 4096
 
@@ -111,7 +115,7 @@ def losses_by(keyed: DataFrame, keys: DataFrame, by: list[str], key: str = "paym
         present = present & F.col(c).isNotNull()
     per_key = keyed.where(present).groupBy(key).agg(F.collect_set(F.struct(*by)).alias("_groups"))
     lost = missing_events(per_key, keys, key)
-    count = F.approx_count_distinct(key, 0.02) if approx else F.count(key)
+    count = F.approx_count_distinct(key, APPROX_RSD) if approx else F.count(key)
     return (
         lost.select(key, F.explode("_groups").alias("_g"))
         .select(key, *[F.col("_g")[c].alias(c) for c in by])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventrecon.functions.messages import field_value, key_class
-from eventrecon.operators.matching import _ranked
+from eventrecon.operators.matching import APPROX_RSD, _ranked
 
 HOUR_US = 3_600_000_000
 
@@ -218,7 +218,7 @@ def top_warehouse_accounts(warehouse: DataFrame, n: int = 10, key: str = "paymen
 # --- approximate aggregates ---------------------------------------------------
 
 def approx_distinct_accounts_by_day(warehouse: DataFrame, key: str = "payment_account_id",
-                                    rsd: float = 0.02) -> DataFrame:
+                                    rsd: float = APPROX_RSD) -> DataFrame:
     """HyperLogLog++ distinct positive accounts per date and event."""
     return (
         warehouse.where(F.col(key) > 0)
