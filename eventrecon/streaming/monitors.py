@@ -171,11 +171,14 @@ def losses_stream(logs: DataFrame, warehouse: DataFrame, params: ReconcileParams
     """Keep the per-node loss report of one log window current.
 
     The stream is reduced in the state store to one row per (account, node)
-    with its earliest time, emitted when it changes.  After each batch the
-    changes are stored under ``out_dir/pairs`` and the report is recomputed
-    from all pairs and the warehouse table as it is then, into
-    ``out_dir/report/batch_id=N``.  Pair rows are idempotent (distinct pairs,
-    minimum times), so replays and restarts do not double count.
+    with its earliest time, emitted when it changes.  After batch N the pair
+    table ``out_dir/pairs/batch_id=N`` is the previous pair table merged with
+    the batch's changes (a snapshot, so each batch reads one bounded table,
+    not every earlier change), and the report is recomputed from it and the
+    warehouse table as it is then, into ``out_dir/report/batch_id=N``.  A
+    replayed batch rebuilds the same snapshot from the same inputs, so replays
+    and restarts do not double count.  Snapshots older than the previous one
+    that this query wrote itself are removed as it goes.
     """
     key = params.key
     streams = params.streams if streams is L.FROM_PARAMS else streams
@@ -184,18 +187,34 @@ def losses_stream(logs: DataFrame, warehouse: DataFrame, params: ReconcileParams
     keyed = L.with_key(rows.select("timestamp", "source", "message"), key).drop("message")
     pairs = keyed.groupBy(key, "source").agg(F.min("timestamp").alias("first_ts"))
     pairs_dir, report_dir = f"{out_dir}/pairs", f"{out_dir}/report"
+    written: list[int] = []
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        _write_batch(batch, pairs_dir, batch_id)
-        seen = _read_batches(spark, pairs_dir, _pairs_schema(key))
-        merged = seen.groupBy(key, "source").agg(F.min("first_ts").alias("first_ts"))
-        _write_batch(loss_report(merged, warehouse, params), report_dir, batch_id)
+        earlier = [b for b in _committed_batches(spark, pairs_dir) if b < batch_id]
+        previous = (spark.read.schema(_pairs_schema(key)).parquet(f"{pairs_dir}/batch_id={earlier[-1]}")
+                    if earlier else spark.createDataFrame([], _pairs_schema(key)))
+        merged = previous.unionByName(batch.select(key, "source", "first_ts")).groupBy(key, "source").agg(
+            F.min("first_ts").alias("first_ts")
+        )
+        _write_batch(merged, pairs_dir, batch_id)
+        snapshot = spark.read.schema(_pairs_schema(key)).parquet(f"{pairs_dir}/batch_id={batch_id}")
+        _write_batch(loss_report(snapshot, warehouse, params), report_dir, batch_id)
+        written.append(batch_id)
+        for old in [b for b in written if b < batch_id and b != (earlier[-1] if earlier else None)]:
+            _delete(spark, f"{pairs_dir}/batch_id={old}")
+            written.remove(old)
 
     writer = pairs.writeStream.outputMode("update").foreachBatch(apply)
     return _start(writer, out_dir, once, processing_time)
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def read_loss_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """The report of the latest completed batch."""
     ids = _committed_batches(spark, f"{out_dir}/report")
