@@ -82,7 +82,8 @@ LEDGER_SCHEMA = T.StructType([
 def run_lost_keys(logs: DataFrame, warehouse: DataFrame, runs: DataFrame, key: str) -> DataFrame:
     """(run_id, as_of, key) for every distinct non-null key lost in each run."""
     tagged = MW.scheduled_run_windows(logs, runs, key)
-    wh = WN.reduced_warehouse(warehouse, key)
+    events, since = MW.scheduled_run_scan_filters(runs)
+    wh = WN.reduced_warehouse(warehouse, key, events, since)
     lost = WN.lost_pairs(tagged, MW.scheduled_run_params(runs), wh, ["run_id"], key)
     return lost.where(F.col(key).isNotNull()).select("run_id", key).join(runs.select("run_id", "as_of"), "run_id")
 

@@ -85,11 +85,28 @@ def scheduled_run_params(runs: DataFrame) -> DataFrame:
     return runs.select("run_id", F.to_date(start).alias("since_date"), "event")
 
 
+# Runs naming more distinct events than this read the warehouse without an event filter.
+MAX_PUSHED_EVENTS = 1000
+
+
+def scheduled_run_scan_filters(runs: DataFrame) -> tuple[list[str] | None, dt.date | None]:
+    """Events and earliest date bound of all runs, to narrow the warehouse scan.
+
+    Each run still applies its own event and date; these only let the scan skip
+    rows no run can use.  The run table is a schedule, read here once.
+    """
+    start = F.col("as_of") - F.make_dt_interval(hours=F.col("hours"))
+    events = [r.event for r in runs.select("event").distinct().limit(MAX_PUSHED_EVENTS + 1).collect()]
+    since = runs.agg(F.min(F.to_date(start))).first()[0]
+    return (events if len(events) <= MAX_PUSHED_EVENTS else None), since
+
+
 def reconcile_scheduled_runs(logs: DataFrame, warehouse: DataFrame, runs: DataFrame,
                              key: str = "payment_account_id") -> DataFrame:
     """Lost accounts per scheduled run and node, every run with its own parameters."""
     tagged = scheduled_run_windows(logs, runs, key)
-    return WN.window_losses(tagged, scheduled_run_params(runs), warehouse, ["run_id"], key)
+    events, since = scheduled_run_scan_filters(runs)
+    return WN.window_losses(tagged, scheduled_run_params(runs), warehouse, ["run_id"], key, events, since)
 
 
 def daily_windows(spark: SparkSession, logs: DataFrame, warehouse: DataFrame, streams,
