@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from eventrecon.config import ID_FIELDS, ReconcileParams, utc
 from eventrecon.functions.messages import typed_key
+from eventrecon.operators import asof as AS
 from eventrecon.operators import logs as L
 from eventrecon.operators import matching as M
 from eventrecon.operators import quality as Q
@@ -202,9 +203,7 @@ def losses_rollup_by_datacenter(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def key_quality_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from eventrecon.operators.quality import key_quality_by_source as kq
-
-    return kq(_run(spark, tables_dir)[1].window)
+    return Q.key_quality_by_source(_run(spark, tables_dir)[1].window)
 
 
 def logged_vs_delivered_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,25 +221,21 @@ def logged_vs_delivered_by_hour(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def first_delivery_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from eventrecon.operators.asof import first_delivery_asof as asof
-
     r = _run(spark, tables_dir)[1]
     k = r.key
     matched = r.keyed.where(F.col(k) > 0).join(r.keys, k, "left_semi")
-    out = asof(matched.select("message_id", "timestamp", k), r.aligned, k)
+    out = AS.first_delivery_asof(matched.select("message_id", "timestamp", k), r.aligned, k)
     delay = (F.unix_micros("delivered_at") - F.unix_micros("timestamp")) / 1000.0
     return out.select("message_id", "timestamp", k, "delivered_at", delay.alias("delay_ms"))
 
 
 def delivery_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from eventrecon.operators.asof import first_delivery_asof as asof
-
     r = _run(spark, tables_dir)[1]
     k = r.key
     matched = r.keyed.where((F.col(k) > 0) & F.col("source").isNotNull()).join(r.keys, k, "left_semi")
     rows = matched.select("source", "timestamp", k)
     delay = (F.unix_micros("delivered_at") - F.unix_micros("timestamp")) / 1000.0
-    delays = asof(rows, r.aligned, k).select("source", delay.alias("d")).where(F.col("d").isNotNull())
+    delays = AS.first_delivery_asof(rows, r.aligned, k).select("source", delay.alias("d")).where(F.col("d").isNotNull())
     q = F.percentile_approx("d", [0.5, 0.9, 0.99], 10_000)
     return delays.groupBy("source").agg(F.count(F.lit(1)).alias("rows"), q.alias("_q")).select(
         "source", "rows", *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(["p50", "p90", "p99"])]

@@ -82,6 +82,59 @@ def read_slice(transport, records, streams, phrase, start, end, inclusive, size,
         offset += size
 
 
+class HttpSearchTransport:
+    """Posts search requests to a log server's CSV export endpoint.
+
+    The request body carries the streams, the phrase as a query, an absolute
+    time range, the fields ``timestamp``, ``source`` and ``message`` and the
+    page offset and size.  The API token is read on the executor from the
+    environment variable ``token_env`` (never from reader options or logs) and
+    sent as HTTP basic credentials with the password ``token``, the usual
+    convention for token access to such servers.  TLS certificates are
+    verified.  Any failure is returned as its HTTP status, which fails the task.
+
+    ``to_bound`` asks for an exclusive end on all slices but the last; a
+    server that ignores it and includes both ends returns a row lying exactly
+    on an inner slice boundary from both slices.
+    """
+
+    def __init__(self, url: str, token_env: str = "LOG_SEARCH_TOKEN", timeout_seconds: float = 60.0):
+        self.url = url
+        self.token_env = token_env
+        self.timeout_seconds = timeout_seconds
+
+    def body(self, request: dict) -> dict:
+        end_op = "]" if request["to_inclusive"] else ")"
+        return {
+            "streams": list(request["streams"]),
+            "query_string": {"type": "elasticsearch", "query_string": f'message:"{request["phrase"]}"'},
+            "timerange": {"type": "absolute", "from": request["from"], "to": request["to"], "to_bound": end_op},
+            "fields_in_order": ["timestamp", "source", "message"],
+            "offset": request["offset"],
+            "limit": request["size"],
+        }
+
+    def __call__(self, request: dict):
+        import base64
+        import json
+        import os
+        import urllib.error
+        import urllib.request
+
+        token = os.environ.get(self.token_env, "")
+        auth = base64.b64encode(f"{token}:token".encode()).decode()
+        req = urllib.request.Request(
+            self.url, data=json.dumps(self.body(request)).encode(), method="POST",
+            headers={"Content-Type": "application/json", "Accept": "text/csv", "Authorization": f"Basic {auth}",
+                     "X-Requested-By": "eventrecon"},
+        )
+        try:
+            with urllib.request.urlopen(req, timeout=self.timeout_seconds) as resp:
+                return resp.status, resp.read()
+        except urllib.error.HTTPError as err:
+            return err.code, err.read()
+
+
 def log_search_source(transport):
     """A Spark data source class reading through ``transport``.
 
