@@ -548,6 +548,40 @@ FROM (SELECT DISTINCT * FROM warehouse_events WHERE event = 'install_create' AND
 GROUP BY payment_account_id
 """
 
+def _na_null(c: str) -> str:
+    return f"CASE WHEN {c} IN {_NA} THEN NULL ELSE {c} END"
+
+
+PARSED_CSV_SCAN = f"""
+WITH p AS (
+    SELECT "timestamp", source, message,
+           {_field("payment_account_id")} AS a, {_field("user_id")} AS u,
+           {_field("unified_id")} AS f, {_field("device_id")} AS v
+    FROM log_messages
+)
+SELECT {_utc('"timestamp"')} AS "timestamp", {_na_null("source")} AS source, {_na_null("message")} AS message,
+       {_typed(_na_null("a"))} AS payment_account_id, {_na_null("u")} AS user_id,
+       {_na_null("f")} AS unified_id, {_na_null("v")} AS device_id
+FROM p
+"""
+
+REPORT_CSV_SINKS = f"""
+WITH {_W}
+SELECT 'raw' AS report, count(*) AS "rows" FROM w
+UNION ALL SELECT 'parsed', count(*) FROM w
+UNION ALL SELECT 'merged', count(*) FROM w LEFT JOIN aligned a ON w.k = a.k
+UNION ALL SELECT 'missing', count(*) FROM m
+"""
+
+STREAM_PHRASE_VOLUME_BY_WINDOW = f"""
+SELECT {_utc("time_bucket(INTERVAL 10 MINUTE, \"timestamp\", TIMESTAMPTZ '1970-01-01 00:00:00+00')")} AS window_start,
+       source, count(*) AS messages, count(DISTINCT {_typed(_field("payment_account_id"))}) AS accounts
+FROM log_messages
+WHERE stream_id IN (SELECT stream_id FROM log_streams WHERE title = '{_TITLE}')
+  AND strpos(message, '{_PHRASE}') > 0
+GROUP BY 1, 2
+"""
+
 SEARCH_WINDOW_ROWS = f"""
 WITH {_W}
 SELECT {_utc('"timestamp"')} AS "timestamp", source, message FROM w
@@ -561,6 +595,9 @@ BY_REPORT = {
     "preview_logs": PREVIEW_LOGS,
     "parsed_logs": PARSED_LOGS,
     "typed_log_keys": TYPED_LOG_KEYS,
+    "parsed_csv_scan": PARSED_CSV_SCAN,
+    "report_csv_sinks": REPORT_CSV_SINKS,
+    "stream_phrase_volume_by_window": STREAM_PHRASE_VOLUME_BY_WINDOW,
     "delivered_events": DELIVERED_EVENTS,
     "warehouse_scan": DELIVERED_EVENTS,
     "log_search_scan": SEARCH_WINDOW_ROWS,
