@@ -396,6 +396,33 @@ def loss_rate_by_source_day(spark: SparkSession, tables_dir: str) -> DataFrame:
                                MAIN_RUN.phrase, MAIN_RUN.event)
 
 
+
+# Loss streaks are judged on UTC days: a node logs enough accounts in a day for
+# its lost share to mean something, and an outage is dated to the day.  A day
+# counts towards a streak when the node lost at least this share of the
+# accounts it logged, out of at least this many logged accounts.
+STREAK_STEP = dt.timedelta(days=1)
+STREAK_MIN_RATE = 0.1
+STREAK_MIN_LOGGED = 10
+
+
+def loss_streaks_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per node, runs of consecutive lossy UTC days in February 2026.
+
+    A node outage shows as a run of several days; background loss as none or
+    single days.  Each day's window is ``[d, d + 1 day]`` with warehouse dates
+    from d, as in ``loss_rate_by_source_day``.
+    """
+    t = Tables(spark, tables_dir)
+    streams = L.resolve_streams(t.log_streams, STREAM_TITLE)
+    rates = MW.periodic_loss_rates(spark, t.log_messages, t.warehouse_events, streams, utc(2026, 2, 1),
+                                   utc(2026, 2, 28), STREAK_STEP, MAIN_RUN.phrase, MAIN_RUN.event)
+    return MW.loss_streaks(rates, STREAK_STEP, STREAK_MIN_RATE, STREAK_MIN_LOGGED).withColumnsRenamed({
+        "windows": "days", "logged_account_windows": "logged_account_days",
+        "lost_account_windows": "lost_account_days",
+    })
+
+
 # --- jobs that write their output ---------------------------------------------
 
 MERGED_SCHEMA = T.StructType([

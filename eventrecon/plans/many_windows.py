@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventrecon.operators import logs as L
@@ -121,32 +121,74 @@ def daily_windows(spark: SparkSession, logs: DataFrame, warehouse: DataFrame, st
     return out.where(wanted).select("day", "source", "lost_accounts")
 
 
-def daily_loss_rates(spark: SparkSession, logs: DataFrame, warehouse: DataFrame, streams,
-                     days: list[dt.date], phrase: str, event: str, key: str = "payment_account_id") -> DataFrame:
-    """Logged and lost distinct accounts per UTC day and node, and the lost share.
+def periodic_loss_rates(spark: SparkSession, logs: DataFrame, warehouse: DataFrame, streams,
+                        first_start: dt.datetime, last_start: dt.datetime, step: dt.timedelta,
+                        phrase: str, event: str, key: str = "payment_account_id") -> DataFrame:
+    """Logged and lost distinct accounts per window and node, and the lost share.
 
-    Day d's window is ``[d, d + 1 day]`` with warehouse date bound d, as in the
-    daily partitions.  Every node that logged a row that day is listed, with 0
-    lost accounts when nothing was lost.
+    Windows are ``[start, start + step]`` for starts every ``step`` from
+    ``first_start`` to ``last_start``; each window's warehouse date bound is
+    the UTC date of its start.  Every node that logged a row in a window is
+    listed, with 0 lost accounts when nothing was lost.
     """
-    first = dt.datetime.combine(min(days), dt.time(), dt.timezone.utc) + dt.timedelta(days=1)
-    last = dt.datetime.combine(max(days), dt.time(), dt.timezone.utc) + dt.timedelta(days=1)
-    step = dt.timedelta(days=1)
-    tagged = WN.tag_periodic_windows(_window_rows(logs, streams, phrase, key), step, step, first, last, out="as_of")
-    params = tagged.select("as_of").distinct().select(
-        "as_of", F.to_date(F.col("as_of") - F.make_dt_interval(days=F.lit(1))).alias("since_date"),
-        F.lit(event).alias("event"),
+    step_secs = int(step.total_seconds())
+    tagged = WN.tag_periodic_windows(_window_rows(logs, streams, phrase, key), step, step,
+                                     first_start + step, last_start + step, out="_wend")
+    tagged = tagged.withColumn("start", F.col("_wend") - F.make_dt_interval(secs=F.lit(step_secs))).drop("_wend")
+    params = tagged.select("start").distinct().select(
+        "start", F.to_date("start").alias("since_date"), F.lit(event).alias("event"),
     )
-    since = min(days)
-    lost = WN.window_losses(tagged, params, warehouse, ["as_of"], key, [event], since)
-    logged = tagged.where(F.col("source").isNotNull()).groupBy("as_of", "source").agg(
+    since = first_start.astimezone(dt.timezone.utc).date()
+    lost = WN.window_losses(tagged, params, warehouse, ["start"], key, [event], since)
+    logged = tagged.where(F.col("source").isNotNull()).groupBy("start", "source").agg(
         F.count_distinct(key).alias("logged_accounts")
     )
-    out = logged.join(lost, ["as_of", "source"], "left").withColumn(
+    out = logged.join(lost, ["start", "source"], "left").withColumn(
         "lost_accounts", F.coalesce("lost_accounts", F.lit(0)).cast("long")
     )
     rate = F.when(F.col("logged_accounts") > 0, F.col("lost_accounts") / F.col("logged_accounts"))
-    day = F.date_sub(F.to_date("as_of"), 1)
-    return out.select(day.alias("day"), "source", "logged_accounts", "lost_accounts", rate.alias("loss_rate")).where(
-        F.col("day").isin(list(days))
+    return out.select("start", "source", "logged_accounts", "lost_accounts", rate.alias("loss_rate"))
+
+
+def daily_loss_rates(spark: SparkSession, logs: DataFrame, warehouse: DataFrame, streams,
+                     days: list[dt.date], phrase: str, event: str, key: str = "payment_account_id") -> DataFrame:
+    """Logged and lost distinct accounts per UTC day and node, and the lost share.
+
+    Day d's window is ``[d, d + 1 day]`` with warehouse date bound d, as in the
+    daily partitions.
+    """
+    first = dt.datetime.combine(min(days), dt.time(), dt.timezone.utc)
+    last = dt.datetime.combine(max(days), dt.time(), dt.timezone.utc)
+    rates = periodic_loss_rates(spark, logs, warehouse, streams, first, last, dt.timedelta(days=1),
+                                phrase, event, key)
+    return rates.select(F.to_date("start").alias("day"), "source", "logged_accounts", "lost_accounts",
+                        "loss_rate").where(F.col("day").isin(list(days)))
+
+
+def loss_streaks(rates: DataFrame, step: dt.timedelta, min_rate: float, min_logged: int = 1) -> DataFrame:
+    """Runs of consecutive windows in which a node lost at least ``min_rate`` of its logged accounts.
+
+    ``rates`` has one row per (start, source) as from :func:`periodic_loss_rates`.
+    A window counts when the node logged at least ``min_logged`` accounts and
+    lost at least ``min_rate`` of them; a window that does not count, or in
+    which the node logged nothing, ends a run.  Consecutive counting windows
+    share ``window index - rank within the node``, so runs are groups of that
+    difference.  The rates are already one row per node and window, so the
+    per-node window holds at most the number of windows in the range.
+    """
+    step_us = int(step.total_seconds() * 1_000_000)
+    flagged = rates.where(
+        (F.col("source").isNotNull()) & (F.col("logged_accounts") >= F.lit(min_logged))
+        & (F.col("loss_rate") >= F.lit(min_rate))
     )
+    index = F.floor(F.unix_micros("start") / F.lit(step_us)).cast("long")
+    rank = F.row_number().over(Window.partitionBy("source").orderBy("start"))
+    runs = flagged.withColumn("_run", index - rank)
+    return runs.groupBy("source", "_run").agg(
+        F.min("start").alias("streak_start"),
+        (F.max("start") + F.make_dt_interval(secs=F.lit(int(step.total_seconds())))).alias("streak_end"),
+        F.count(F.lit(1)).alias("windows"),
+        F.sum("logged_accounts").alias("logged_account_windows"),
+        F.sum("lost_accounts").alias("lost_account_windows"),
+        F.max("loss_rate").alias("max_loss_rate"),
+    ).drop("_run")

@@ -497,6 +497,33 @@ SELECT day, source, logged_accounts, coalesce(lost_accounts, 0) AS lost_accounts
 FROM logged LEFT JOIN lost_n USING (day, source)
 """
 
+# Runs of consecutive UTC days of February 2026 in which a node lost at least
+# 10% of the accounts it logged, out of at least 10 logged accounts.
+LOSS_STREAKS_BY_SOURCE = f"""
+WITH {_many_windows_ctes(
+    "SELECT CAST(timezone('UTC', d) AS DATE) AS day, d AS start_t, d + INTERVAL 1 DAY AS end_t "
+    "FROM (SELECT unnest(generate_series(TIMESTAMPTZ '2026-02-01 00:00:00+00', "
+    "TIMESTAMPTZ '2026-02-28 00:00:00+00', INTERVAL 1 DAY)) AS d)",
+    "day, start_t", "t.day")},
+logged AS (SELECT day, start_t, source, count(DISTINCT k) AS logged_accounts FROM t WHERE source IS NOT NULL
+           GROUP BY ALL),
+lost_n AS (SELECT day, source, count(DISTINCT k) AS lost_accounts FROM lost WHERE source IS NOT NULL GROUP BY ALL),
+rates AS (
+    SELECT day, start_t, source, logged_accounts, coalesce(lost_accounts, 0) AS lost_accounts,
+           coalesce(lost_accounts, 0) / logged_accounts AS loss_rate
+    FROM logged LEFT JOIN lost_n USING (day, source)
+),
+runs AS (
+    SELECT *, date_diff('day', DATE '2000-01-01', day)
+              - row_number() OVER (PARTITION BY source ORDER BY day) AS run
+    FROM rates WHERE logged_accounts >= 10 AND loss_rate >= 0.1
+)
+SELECT source, {_utc("min(start_t)")} AS streak_start, {_utc("max(start_t) + INTERVAL 1 DAY")} AS streak_end,
+       count(*) AS days, sum(logged_accounts) AS logged_account_days, sum(lost_accounts) AS lost_account_days,
+       max(loss_rate) AS max_loss_rate
+FROM runs GROUP BY source, run
+"""
+
 _RUN_LOST = f"""
 runs_w AS (
     SELECT c.run_id, c.as_of, c.hours, c.event, c.max_rows, l."timestamp", l.source, l.message,
@@ -644,6 +671,7 @@ BY_REPORT = {
     "lookback_sensitivity": LOOKBACK_SENSITIVITY,
     "reconcile_daily_partitions": RECONCILE_DAILY_PARTITIONS,
     "loss_rate_by_source_day": LOSS_RATE_BY_SOURCE_DAY,
+    "loss_streaks_by_source": LOSS_STREAKS_BY_SOURCE,
     "reconcile_scheduled_runs": RECONCILE_SCHEDULED_RUNS,
     "lost_account_ledger": LOST_ACCOUNT_LEDGER,
     "delivered_accounts_upsert": DELIVERED_ACCOUNTS_UPSERT,
