@@ -194,6 +194,12 @@ def approx_losses_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.losses_by_source(r.keyed, r.keys, r.key, approx=True)
 
 
+
+def losses_by_app_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged and lost accounts of the main run per client platform and version."""
+    t, r = _run(spark, tables_dir)
+    return M.losses_by_client(r.keyed, r.keys, W.latest_client(t.warehouse_events, r.key), r.key)
+
 def losses_rollup_by_datacenter(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, r = _run(spark, tables_dir)
     lost = r.missing.where(F.col("source").isNotNull()).select("source", r.key).distinct()

@@ -170,6 +170,25 @@ def loss_rate_by_source(keyed: DataFrame, keys: DataFrame, key: str = "payment_a
     )
 
 
+
+def losses_by_client(keyed: DataFrame, keys: DataFrame, clients: DataFrame,
+                     key: str = "payment_account_id") -> DataFrame:
+    """Logged and lost distinct accounts per client platform and version, and their ratio.
+
+    Every non-null key logged in the window counts once, under the platform and
+    version of its latest warehouse row (``clients``, one row per key); keys
+    without one fall under null.  A lost share that stands out for one version
+    across nodes points at a client release rather than a node.
+    """
+    logged = keyed.where(F.col(key).isNotNull()).select(key).distinct()
+    marked = mark_delivered(logged, keys, key).join(clients, key, "left")
+    lost = F.when(F.col("_merge") == LEFT_ONLY, F.col(key))
+    return (
+        marked.groupBy("platform", "app_version")
+        .agg(F.count(key).alias("logged_accounts"), F.count(lost).alias("lost_accounts"))
+        .withColumn("loss_rate", F.col("lost_accounts") / F.col("logged_accounts"))
+    )
+
 def full_status_by_account(keyed: DataFrame, aligned: DataFrame, key: str = "payment_account_id") -> DataFrame:
     """Every account of either side, labelled both / left_only / right_only, with row counts."""
     left = keyed.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("log_rows"))

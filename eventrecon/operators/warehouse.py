@@ -33,3 +33,20 @@ def lookback_date(runs: DataFrame) -> DataFrame:
     """Window start and first warehouse date of each scheduled run."""
     start = F.col("as_of") - F.make_dt_interval(hours=F.col("hours"))
     return runs.select("run_id", start.alias("window_start"), F.to_date(start).alias("since_date"))
+
+
+def latest_client(warehouse: DataFrame, key: str = "payment_account_id") -> DataFrame:
+    """``(key, platform, app_version)`` of each positive key's latest row, of any event.
+
+    The latest row is the one with the greatest ``datetime``, then
+    ``inserted_at``; null times count as oldest.  One aggregation by key, whose
+    partial step leaves one row per key and task before the shuffle, so a key
+    holding a large share of the rows sends one row from each task.
+    """
+    latest = F.max(F.struct("datetime", "inserted_at", "platform", "app_version")).alias("_latest")
+    return (
+        warehouse.where(F.col(key) > 0)
+        .groupBy(key)
+        .agg(latest)
+        .select(key, F.col("_latest.platform").alias("platform"), F.col("_latest.app_version").alias("app_version"))
+    )

@@ -247,6 +247,24 @@ WITH {_window().replace("WHERE stream_id IN (SELECT stream_id FROM log_streams W
 SELECT stream_id, source, count(DISTINCT k) AS lost_accounts FROM m WHERE source IS NOT NULL GROUP BY 1, 2
 """
 
+LOSSES_BY_APP_VERSION = f"""
+WITH {_W},
+logged AS (SELECT DISTINCT k FROM w WHERE k IS NOT NULL),
+lost AS (SELECT DISTINCT k FROM m WHERE k IS NOT NULL),
+ranked AS (
+    SELECT payment_account_id AS k, platform, app_version,
+           row_number() OVER (PARTITION BY payment_account_id
+                              ORDER BY datetime DESC NULLS LAST, inserted_at DESC NULLS LAST,
+                                       platform DESC NULLS LAST, app_version DESC NULLS LAST) AS rn
+    FROM warehouse_events WHERE payment_account_id > 0
+),
+latest AS (SELECT k, platform, app_version FROM ranked WHERE rn = 1)
+SELECT platform, app_version, count(*) AS logged_accounts, count(lost.k) AS lost_accounts,
+       count(lost.k) / count(*) AS loss_rate
+FROM logged LEFT JOIN lost USING (k) LEFT JOIN latest USING (k)
+GROUP BY ALL
+"""
+
 LOSSES_ROLLUP_BY_DATACENTER = f"""
 WITH {_W},
 placed AS (
@@ -648,6 +666,7 @@ BY_REPORT = {
     "losses_by_source_hour": LOSSES_BY_SOURCE_HOUR,
     "reconcile_by_user_id": RECONCILE_BY_USER_ID,
     "losses_by_stream": LOSSES_BY_STREAM,
+    "losses_by_app_version": LOSSES_BY_APP_VERSION,
     "losses_rollup_by_datacenter": LOSSES_ROLLUP_BY_DATACENTER,
     "key_quality_by_source": KEY_QUALITY_BY_SOURCE,
     "logged_vs_delivered_by_hour": LOGGED_VS_DELIVERED_BY_HOUR,
