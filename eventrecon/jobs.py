@@ -128,6 +128,14 @@ def right_only_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.right_only_accounts(r.keyed, r.aligned, r.key)
 
 
+
+def delivered_without_log_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aligned deliveries of the main run per platform whose account no window row mentions."""
+    t, r = _run(spark, tables_dir)
+    p = r.params
+    delivered = W.delivered_events(t.warehouse_events, p.date_bound, p.event, r.key, extra=("platform",))
+    return M.unlogged_deliveries_by(r.keyed, W.align_to_log_start(delivered, r.window), ["platform"], r.key)
+
 def full_status_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = _run(spark, tables_dir)[1]
     return M.full_status_by_account(r.keyed, r.aligned, r.key)

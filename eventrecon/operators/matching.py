@@ -218,6 +218,24 @@ def right_only_accounts(keyed: DataFrame, aligned: DataFrame, key: str = "paymen
     return per_key.join(logged, key, "left_anti")
 
 
+
+def unlogged_deliveries_by(keyed: DataFrame, aligned: DataFrame, by: list[str],
+                           key: str = "payment_account_id") -> DataFrame:
+    """Delivered accounts and rows per ``by`` group whose account no window row mentions.
+
+    The mirror of the loss report: deliveries the logs never saw point at a
+    logging gap.  Delivered rows are first reduced to one row per (key, group)
+    with map-side partial aggregation, so a key holding a large share of the
+    rows reaches the anti join as a handful of rows.
+    """
+    logged = keyed.where(F.col(key) > 0).select(key).distinct()
+    per_key = aligned.where(F.col(key) > 0).groupBy(key, *by).agg(F.count(F.lit(1)).alias("_rows"))
+    return (
+        per_key.join(logged, key, "left_anti")
+        .groupBy(*by)
+        .agg(F.count(key).alias("unlogged_accounts"), F.sum("_rows").alias("unlogged_rows"))
+    )
+
 def cross_node_losses(keyed: DataFrame, keys: DataFrame, key: str = "payment_account_id") -> DataFrame:
     """Accounts lost on two or more nodes, with the sorted node list."""
     per_key = key_sources(keyed.where(F.col("source").isNotNull() & F.col(key).isNotNull()), key)

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def delivered_events(warehouse: DataFrame, since: dt.date, event: str, key: str = "payment_account_id") -> DataFrame:
-    """``(datetime, key)`` of rows of one event type with a positive key since a date.
+def delivered_events(warehouse: DataFrame, since: dt.date, event: str, key: str = "payment_account_id",
+                     extra: tuple[str, ...] = ()) -> DataFrame:
+    """``(datetime, key, *extra)`` of rows of one event type with a positive key since a date.
 
     No upper bound on ``date``; duplicates stay.  All three predicates reach the
     Parquet scan.
     """
     return warehouse.where(
         (F.col("date") >= F.lit(since)) & (F.col("event") == F.lit(event)) & (F.col(key) > 0)
-    ).select("datetime", key)
+    ).select("datetime", key, *extra)
 
 
 def align_to_log_start(delivered: DataFrame, window: DataFrame) -> DataFrame:

@@ -175,6 +175,21 @@ WHERE k NOT IN (SELECT k FROM w WHERE k IS NOT NULL)
 GROUP BY k
 """
 
+DELIVERED_WITHOUT_LOG_BY_PLATFORM = f"""
+WITH {_W},
+al AS (
+    SELECT payment_account_id AS k, platform
+    FROM warehouse_events
+    WHERE "date" >= CAST(timezone('UTC', TIMESTAMPTZ '2026-02-16 00:00:00+00' - INTERVAL 72 HOUR) AS DATE)
+      AND event = 'install_create'
+      AND payment_account_id > 0
+      AND datetime >= (SELECT min("timestamp") FROM w)
+)
+SELECT platform, count(DISTINCT k) AS unlogged_accounts, count(*) AS unlogged_rows
+FROM al WHERE k NOT IN (SELECT k FROM w WHERE k IS NOT NULL)
+GROUP BY platform
+"""
+
 FULL_STATUS_BY_ACCOUNT = f"""
 WITH {_W},
 l AS (SELECT k, count(*) AS log_rows FROM w WHERE k IS NOT NULL GROUP BY k),
@@ -667,6 +682,7 @@ BY_REPORT = {
     "reconcile_by_user_id": RECONCILE_BY_USER_ID,
     "losses_by_stream": LOSSES_BY_STREAM,
     "losses_by_app_version": LOSSES_BY_APP_VERSION,
+    "delivered_without_log_by_platform": DELIVERED_WITHOUT_LOG_BY_PLATFORM,
     "losses_rollup_by_datacenter": LOSSES_ROLLUP_BY_DATACENTER,
     "key_quality_by_source": KEY_QUALITY_BY_SOURCE,
     "logged_vs_delivered_by_hour": LOGGED_VS_DELIVERED_BY_HOUR,
