@@ -405,7 +405,7 @@ def loss_rate_by_source_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily logged and lost accounts per node for February 2026, to date a node's outage."""
     t = Tables(spark, tables_dir)
     streams = L.resolve_streams(t.log_streams, STREAM_TITLE)
-    days = [dt.date(2026, 2, 1) + dt.timedelta(days=i) for i in range(29)]
+    days = [dt.date(2026, 2, 1) + dt.timedelta(days=i) for i in range(28)]
     return MW.daily_loss_rates(spark, t.log_messages, t.warehouse_events, streams, days,
                                MAIN_RUN.phrase, MAIN_RUN.event)
 

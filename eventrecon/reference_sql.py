@@ -518,7 +518,7 @@ RECONCILE_DAILY_PARTITIONS = _many_windows(
 _DAYS = (
     "SELECT CAST(timezone('UTC', d) AS DATE) AS day, d AS start_t, d + INTERVAL 1 DAY AS end_t "
     "FROM (SELECT unnest(generate_series(TIMESTAMPTZ '2026-02-01 00:00:00+00', "
-    "TIMESTAMPTZ '2026-03-01 00:00:00+00', INTERVAL 1 DAY)) AS d)"
+    "TIMESTAMPTZ '2026-02-28 00:00:00+00', INTERVAL 1 DAY)) AS d)"
 )
 
 LOSS_RATE_BY_SOURCE_DAY = f"""
