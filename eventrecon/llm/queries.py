@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventrecon.llm.archives import read_archives, write_archives
+from eventrecon.llm.contamination import find_leaks
 from eventrecon.llm.mixing import mix_sources
 from eventrecon.llm.near_duplicates import near_duplicates
+from eventrecon.llm.personal_data import find_personal_data
 from eventrecon.llm.quality import quality_marks
 from eventrecon.llm.repeated_lines import index_lines
-from eventrecon.llm.tables import documents
+from eventrecon.llm.secret_scan import find_secrets
+from eventrecon.llm.tables import documents, read_table
+from eventrecon.llm.toxicity import score_toxicity
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,3 +38,35 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text measures and the verdict of the quality rules for each document."""
     return quality_marks(documents(spark, tables_dir).select("doc_id", "text")).drop("text")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives and list their records as read back."""
+    return read_archives(*write_archives(read_table(spark, tables_dir, "pages"))).drop("payload", "url")
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials found in each document, and a digest of those of known form."""
+    found = find_secrets(documents(spark, tables_dir).select("doc_id", "text"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"),
+                        "spans", "n_random")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data found in each document, and a digest of the spans of strict form."""
+    found = find_personal_data(documents(spark, tables_dir))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone",
+                        F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document; a fifth of the documents, by checksum of the id, is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    return score_toxicity(documents(spark, tables_dir), read_table(spark, tables_dir, "labels"), held_out)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per document and benchmark passage found in it."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    found = find_leaks(docs, read_table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", F.inline("leaks"))
