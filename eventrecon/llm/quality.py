@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventrecon.llm.suffixes import rank_levels
 from eventrecon.llm.tables import with_longs
 from eventrecon.llm.tokens import Block, blocks, owner
 
@@ -29,9 +30,8 @@ def repeat_lengths(words: np.ndarray, text: np.ndarray) -> np.ndarray:
     """For each word, the length of the longest passage from there that also starts elsewhere in its text.
 
     ``words`` are codes and ``text`` says which text each word belongs to; a
-    passage never leaves its text.  Suffixes are ranked by their first 1, 2, 4,
-    ... words; only those that still tie go on to the next step.  The common
-    length of two neighbours then adds up from the steps on which they agree.
+    passage never leaves its text.  The common length of two neighbours in the
+    suffix array adds up from the rank levels on which they agree.
     """
     n = len(words)
     lengths = np.zeros(n, np.int64)
@@ -39,25 +39,7 @@ def repeat_lengths(words: np.ndarray, text: np.ndarray) -> np.ndarray:
         return lengths
     ends = np.searchsorted(text, text, "right")
     _, code = np.unique(words, return_inverse=True)
-    # A rank counts the suffixes that sort before its group, so a group can be split in place.
-    _, group, sizes = np.unique(code + text * np.int64(n), return_inverse=True, return_counts=True)
-    levels, step = [(np.cumsum(sizes) - sizes)[group]], 1
-    while True:
-        rank = levels[-1]
-        tied = np.flatnonzero((np.bincount(rank, minlength=n) > 1)[rank])
-        if not len(tied):
-            break
-        ahead = tied + step
-        follow = np.where(ahead < ends[tied], rank[np.minimum(ahead, n - 1)] + 1, 0)
-        order = np.lexsort((follow, rank[tied]))
-        group, follow, at = rank[tied][order], follow[order], np.arange(len(order))
-        new_group = np.concatenate([[True], group[1:] != group[:-1]])
-        new_rank = new_group | np.concatenate([[True], follow[1:] != follow[:-1]])
-        first = np.maximum.accumulate(np.where(new_group, at, 0))
-        refined = rank.copy()
-        refined[tied[order]] = group + np.maximum.accumulate(np.where(new_rank, at, 0)) - first
-        levels.append(refined)
-        step *= 2
+    levels = rank_levels(code + text * np.int64(n), ends)
     order = np.argsort(levels[-1], kind="stable")
     one, other = order[:-1], order[1:]
     common = np.zeros(n - 1, np.int64)

@@ -12,6 +12,7 @@ from eventrecon.llm.near_duplicates import near_duplicates
 from eventrecon.llm.personal_data import find_personal_data
 from eventrecon.llm.quality import quality_marks
 from eventrecon.llm.repeated_lines import index_lines
+from eventrecon.llm.repeated_passages import without_repeated_passages
 from eventrecon.llm.secret_scan import find_secrets
 from eventrecon.llm.tables import documents, read_table
 from eventrecon.llm.toxicity import score_toxicity
@@ -70,3 +71,9 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents(spark, tables_dir).select("doc_id", "text")
     found = find_leaks(docs, read_table(spark, tables_dir, "benchmark"))
     return found.select("doc_id", F.inline("leaks"))
+
+
+def repeated_passage_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words dropped from each document because an earlier one holds the same 50 in a row, and a digest of the rest."""
+    kept = without_repeated_passages(documents(spark, tables_dir).select("doc_id", "text"), length=50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
