@@ -51,19 +51,10 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_epochs: int)
     return levels.select("source", "source_size", target.alias("target"))
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: int = 3, seed: int = 0) -> DataFrame:
-    """How many words of each document the mix takes.
-
-    ``docs`` needs ``doc_id``, ``text`` and ``source``; null is a source of its
-    own.  Returns one row per row of ``docs``: ``doc_id, source, size,
-    source_size, target, taken``.  ``taken`` counts repeats and is at most
-    ``max_epochs`` times the size; the document at the cut gives only the words
-    up to it.  Reruns agree, except that rows equal in id and size may swap.
-    An empty table gives an empty result.
-    """
+def _taken(rows: DataFrame, weights: Sequence[float], max_epochs: int, seed: int) -> DataFrame:
+    """``rows(doc_id, source, size, ...)`` with ``source_size``, ``target`` and ``taken``."""
     key = F.xxhash64("doc_id", F.lit(seed))
-    sized = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), key.alias("key"),
-                              F.shiftright(key, 64 - SLICE_BITS).alias("slice")), "sizes")
+    sized = saved(rows.withColumns({"key": key, "slice": F.shiftright(key, 64 - SLICE_BITS)}), "sizes")
     slices = saved(sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size")), "slices")
     ahead = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     targets = source_targets(slices.groupBy("source").agg(F.sum("slice_size").alias("source_size")), weights, max_epochs)
@@ -78,4 +69,33 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epoch
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0).cast("long")
     rest = budget - epochs * F.col("source_size")
     taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - start))
-    return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return placed.select(*rows.columns, "source_size", "target", taken.cast("long").alias("taken"))
+
+
+def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: int = 3, seed: int = 0) -> DataFrame:
+    """How many words of each document the mix takes.
+
+    ``docs`` needs ``doc_id``, ``text`` and ``source``; null is a source of its
+    own.  Returns one row per row of ``docs``: ``doc_id, source, size,
+    source_size, target, taken``.  ``taken`` counts repeats and is at most
+    ``max_epochs`` times the size; the document at the cut gives only the words
+    up to it.  Reruns agree, except that rows equal in id and size may swap.
+    An empty table gives an empty result.
+    """
+    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    return _taken(sizes, weights, max_epochs, seed)
+
+
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: int = 3, seed: int = 0) -> DataFrame:
+    """The mix itself: the columns of ``docs`` and ``epoch``, one row for each time a document is taken.
+
+    The document at a source's cut ends there after its last whole word.
+    Documents that the mix leaves out, and those without words, give no row.
+    """
+    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct(*docs.columns).alias("row"))
+    repeats = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))
+    taken = _taken(rows, weights, max_epochs, seed).where("taken > 0").withColumn("epoch", F.explode(repeats))
+    words = F.least(F.col("size"), F.col("taken") - (F.col("epoch") - 1) * F.col("size"))
+    start = F.concat(F.lit(r"^[\x20\x09-\x0D]*(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+){"), words - 1, F.lit(r"}+[^\x20\x09-\x0D]++"))
+    text = F.when(words < F.col("size"), F.call_function("regexp_extract", F.col("row.text"), start, F.lit(0))).otherwise(F.col("row.text"))
+    return taken.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns], "epoch")
