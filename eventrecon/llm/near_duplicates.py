@@ -7,9 +7,9 @@ documents at the similarity bound miss each other with a chance of about three
 in a million), and every link is confirmed on the full shingle sets.
 
 Documents with equal shingle sets are first reduced to one representative.
-Within a bucket the members are compared with one pivot at a time, and only
-while they are not yet connected to it, so a large group of near copies costs a
-few comparisons per member instead of one per pair.
+Within a bucket the members are compared with a few pivots at a time, and only
+while they are not yet connected to them, so a large group of near copies costs
+a few comparisons per member instead of one per pair.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from eventrecon.llm.tokens import Block, blocks, list_array, mix
 PERMUTATIONS = 126
 BAND_MINIMA = 3
 SKETCH_BITS = 252
+PIVOTS = 4
 _MULTIPLIERS = np.random.default_rng(11).integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ROW_MULTIPLIERS = np.random.default_rng(12).integers(0, 1 << 63, 2 * BAND_MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BLOCK = 1 << 20
@@ -147,13 +148,38 @@ def _close(one: str, other: str, percent: int):
     return differing <= most
 
 
-def _links(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame | None:
+def _pivot_pairs(members: DataFrame, first_order: int, percent: int) -> DataFrame:
+    """Members paired with a few pivots of their bucket to which they are not connected yet.
+
+    The first pivot is the smallest id and the others follow hashes of the id,
+    so buckets with the same members pick the same pivots.
+    """
+    orders = [F.xxhash64("id", F.lit(k)) if k else F.col("id") for k in range(first_order, first_order + PIVOTS)]
+    pivots = members.groupBy("bucket").agg(F.array_distinct(F.array(*[
+        F.min(F.struct(order.alias("o"), F.struct("id", "component", "sketch").alias("pivot")))["pivot"]
+        for order in orders])).alias("pivots"))
+    paired = members.join(pivots, "bucket").withColumn("pivot", F.explode("pivots"))
+    return (paired.where((F.col("pivot.component") != F.col("component")) & _close("pivot.sketch", "sketch", percent))
+            .select(F.col("pivot.id").alias("a"), F.col("id").alias("b")).distinct())
+
+
+def _all_pairs(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Each pair of members that share a bucket and are not connected, once: in the first bucket they share."""
+    full = members.join(classes.select("id", "bands"), "id")
+    one, other = full.alias("x"), full.alias("y")
+    pairs = one.join(other, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.id") < F.col("y.id"))
+                     & (F.col("x.component") != F.col("y.component")) & _close("x.sketch", "y.sketch", percent)
+                     & (F.array_intersect("x.bands", "y.bands")[0] == F.col("x.bucket")))
+    return pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+
+
+def _links(members: DataFrame, classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame | None:
     """``(id, component)`` of bucket members, from confirmed links only.
 
     ``members(bucket, id, sketch)``.  Every two members of a bucket are either
     compared or already connected through others when this returns.  Rounds of
-    comparing with one pivot per bucket go on while they connect at least one
-    member in a hundred; what they leave apart is then compared in pairs.
+    comparing with a few pivots per bucket go on while they connect at least one
+    member in fifty; what they leave apart is then compared in pairs.
     """
     links, labels, rounds, stalled = None, None, 0, False
     while True:
@@ -165,30 +191,18 @@ def _links(members: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
         open_buckets = (sizes.groupBy("bucket").agg(F.count("*").alias("parts"), F.sum("n").alias("n"),
                                                     F.sum(F.col("n") * F.col("n")).alias("within"))
                         .where("parts > 1"))
-        current = saved(current.join(open_buckets.select("bucket"), "bucket", "left_semi"), "members")
+        open_buckets = saved(open_buckets, "open-buckets")
         rows, cross = open_buckets.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()
         if not rows:
             return labels
-        last = stalled or cross <= 2 * rows
-        if last:
-            one, other = current.alias("x"), current.alias("y")
-            pairs = one.join(other, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.id") < F.col("y.id"))
-                             & (F.col("x.component") != F.col("y.component"))
-                             & _close("x.sketch", "y.sketch", percent))
-            pairs = pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-        else:
-            order = F.col("id") if rounds == 0 else F.xxhash64("id", F.lit(rounds))
-            pivots = current.groupBy("bucket").agg(
-                F.min(F.struct(order.alias("o"), "id", "component", "sketch")).alias("pivot"))
-            pairs = (current.join(pivots, "bucket")
-                     .where((F.col("pivot.component") != F.col("component")) & _close("pivot.sketch", "sketch", percent))
-                     .select(F.col("pivot.id").alias("a"), F.col("id").alias("b")))
-        found = saved(_confirmed(pairs.distinct(), texts, width, percent), "links")
+        current = current.join(open_buckets.select("bucket"), "bucket", "left_semi")
+        last = stalled or cross <= 2 * PIVOTS * rows
+        pairs = _all_pairs(current, classes, percent) if last else _pivot_pairs(current, rounds * PIVOTS, percent)
+        found = saved(_confirmed(pairs, texts, width, percent), "links")
         n_found = found.count()
-        stalled = 100 * n_found < rows
-        links = found if links is None else links.union(found)
+        stalled = 50 * n_found < rows
         if n_found:
-            labels = saved(components(links), "labels")
+            labels = components(found if links is None else links.union(found))
             links = labels.select(F.col("component").alias("a"), F.col("id").alias("b"))
         if last:
             return labels
@@ -219,7 +233,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     members = members.join(classes.select(F.col("doc_id").alias("id"), "sketch"), "id")
     texts = saved(docs.select(F.col("doc_id").cast("long"), "text")
                   .join(ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi"), "candidates")
-    labels = _links(members, texts, width, percent)
+    labels = _links(members, classes.withColumnRenamed("doc_id", "id"), texts, width, percent)
     groups = classes.select(*key, F.col("doc_id").alias("id"))
     if labels is None:
         groups = groups.withColumn("component", F.col("id"))
