@@ -100,7 +100,8 @@ def _writer(folder: str, dictionary: bytes):
             for page_id, url, payload, digest, refers_to in batch.itertuples(index=False, name=None):
                 if out is None:
                     path, size, n = f"{root}/{uuid.uuid4().hex}.warc.zst", 0, 0
-                    out = store.open_output_stream(path)
+                    # By default the stream would compress the whole file again because of its name.
+                    out = store.open_output_stream(path, compression=None)
                     out.write(struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary)
                 frame = compressor.compress(record(_number(page_id), url, payload, digest, _number(refers_to)))
                 out.write(frame)
@@ -150,7 +151,7 @@ def _reader(folder: str):
         store, _ = fs.FileSystem.from_uri(folder)
         for batch in batches:
             for path in batch["path"]:
-                with store.open_input_stream(path) as source:
+                with store.open_input_stream(path, compression=None) as source:
                     yield from _pages(source)
     return of_batches
 

@@ -132,7 +132,7 @@ def reliabilities(patterns: list[Row], rounds: int = EM_ROUNDS) -> list[float]:
     chance of a positive vote on personal data and one on other spans; they and
     each kind's share of personal data are estimated in turn.
     """
-    chances = [0.9 if r.kind < len(STRICT) else 0.5 + 0.15 * sum({1: 1, 0: -1, -1: 0}[r[v]] for v in LABELLERS)
+    chances = [0.9 if r.kind < len(STRICT) else 0.3 + 0.2 * sum({1: 1, 0: -1, -1: 0}[r[v]] for v in LABELLERS)
                for r in patterns]
     for _ in range(rounds):
         share, hit = {}, {}
