@@ -169,7 +169,7 @@ def _all_pairs(members: DataFrame, classes: DataFrame, percent: int) -> DataFram
     one, other = full.alias("x"), full.alias("y")
     pairs = one.join(other, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.id") < F.col("y.id"))
                      & (F.col("x.component") != F.col("y.component")) & _close("x.sketch", "y.sketch", percent)
-                     & (F.array_intersect("x.bands", "y.bands")[0] == F.col("x.bucket")))
+                     & (F.get(F.array_intersect("x.bands", "y.bands"), F.lit(0)) == F.col("x.bucket")))
     return pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 
 
@@ -179,14 +179,12 @@ def _links(members: DataFrame, classes: DataFrame, texts: DataFrame, width: int,
     ``members(bucket, id, sketch)``.  Every two members of a bucket are either
     compared or already connected through others when this returns.  Rounds of
     comparing with a few pivots per bucket go on while they connect at least one
-    member in fifty; what they leave apart is then compared in pairs.
+    member in fifty; what they leave apart is then compared in pairs.  A bucket
+    whose members are all connected takes no part in later rounds.
     """
-    links, labels, rounds, stalled = None, None, 0, False
+    labels, links, rounds, stalled = None, None, 0, False
+    current = members.withColumn("component", F.col("id"))
     while True:
-        if labels is None:
-            current = members.withColumn("component", F.col("id"))
-        else:
-            current = members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
         sizes = current.groupBy("bucket", "component").agg(F.count("*").alias("n"))
         open_buckets = (sizes.groupBy("bucket").agg(F.count("*").alias("parts"), F.sum("n").alias("n"),
                                                     F.sum(F.col("n") * F.col("n")).alias("within"))
@@ -195,7 +193,8 @@ def _links(members: DataFrame, classes: DataFrame, texts: DataFrame, width: int,
         rows, cross = open_buckets.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()
         if not rows:
             return labels
-        current = current.join(open_buckets.select("bucket"), "bucket", "left_semi")
+        if labels is not None:
+            current = saved(current.join(open_buckets.select("bucket"), "bucket", "left_semi"), "open-members")
         last = stalled or cross <= 2 * PIVOTS * rows
         pairs = _all_pairs(current, classes, percent) if last else _pivot_pairs(current, rounds * PIVOTS, percent)
         found = saved(_confirmed(pairs, texts, width, percent), "links")
@@ -206,6 +205,9 @@ def _links(members: DataFrame, classes: DataFrame, texts: DataFrame, width: int,
             links = labels.select(F.col("component").alias("a"), F.col("id").alias("b"))
         if last:
             return labels
+        if n_found:
+            current = saved(current.drop("component").join(labels, "id", "left")
+                            .withColumn("component", F.coalesce("component", "id")), "labelled-members")
         rounds += 1
 
 
@@ -228,9 +230,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                     .select(*key, "one.*"), "classes")
     placed = classes.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = saved(placed.join(shared, "bucket"), "buckets")
+    members = saved(placed.join(shared, "bucket").join(classes.select(F.col("doc_id").alias("id"), "sketch"), "id"), "buckets")
     ids = members.select("id").distinct()
-    members = members.join(classes.select(F.col("doc_id").alias("id"), "sketch"), "id")
     texts = saved(docs.select(F.col("doc_id").cast("long"), "text")
                   .join(ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi"), "candidates")
     labels = _links(members, classes.withColumnRenamed("doc_id", "id"), texts, width, percent)
