@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventrecon.llm.components import components
@@ -135,32 +135,36 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
     return both.select("a", "b", "text_a", "text_b").mapInArrow(_similar_sets(width, percent), "a long, b long")
 
 
-def _close(one: str, other: str, percent: int):
+def _differing(one: str, other: str) -> Column:
+    """Number of bits in which two sketches differ."""
+    return sum((F.bit_count(F.col(one)[i].bitwiseXOR(F.col(other)[i])) for i in range(1, 4)),
+               F.bit_count(F.col(one)[0].bitwiseXOR(F.col(other)[0])))
+
+
+def _close(one: str, other: str, percent: int) -> Column:
     """Whether two sketches differ in few enough bits for the similarity.
 
-    Two documents of similarity s agree in a bit with chance (1 + s) / 2; five
-    standard deviations are allowed on top.
+    Two documents of similarity s agree in a bit with chance (1 + s) / 2; four
+    and a half standard deviations are allowed on top.
     """
     miss = (1 - percent / 100) / 2
-    most = int(SKETCH_BITS * miss + 5 * (SKETCH_BITS * miss * (1 - miss)) ** 0.5) + 1
-    differing = sum((F.bit_count(F.col(one)[i].bitwiseXOR(F.col(other)[i])) for i in range(1, 4)),
-                    F.bit_count(F.col(one)[0].bitwiseXOR(F.col(other)[0])))
-    return differing <= most
+    return _differing(one, other) <= int(SKETCH_BITS * miss + 4.5 * (SKETCH_BITS * miss * (1 - miss)) ** 0.5) + 1
 
 
 def _pivot_pairs(members: DataFrame, first_order: int, percent: int) -> DataFrame:
-    """Members paired with a few pivots of their bucket to which they are not connected yet.
+    """Members paired with a few pivots of their buckets to which they are not connected yet.
 
-    The first pivot is the smallest id and the others follow hashes of the id,
-    so buckets with the same members pick the same pivots.
+    The first pivot is the smallest id and the others follow hashes of the id.
+    Of all its buckets' pivots, a member takes the closest in each order.
     """
     orders = [F.xxhash64("id", F.lit(k)) if k else F.col("id") for k in range(first_order, first_order + PIVOTS)]
-    pivots = members.groupBy("bucket").agg(F.array_distinct(F.array(*[
-        F.min(F.struct(order.alias("o"), F.struct("id", "component", "sketch").alias("pivot")))["pivot"]
-        for order in orders])).alias("pivots"))
-    paired = members.join(pivots, "bucket").withColumn("pivot", F.explode("pivots"))
-    return (paired.where((F.col("pivot.component") != F.col("component")) & _close("pivot.sketch", "sketch", percent))
-            .select(F.col("pivot.id").alias("a"), F.col("id").alias("b")).distinct())
+    pivots = members.groupBy("bucket").agg(F.array(*[
+        F.min(F.struct(order.alias("o"), F.lit(k).alias("k"), F.struct("id", "component", "sketch").alias("pivot")))
+        for k, order in enumerate(orders)]).alias("pivots"))
+    paired = members.join(pivots, "bucket").select("id", "component", "sketch", F.inline("pivots"))
+    near = paired.where((F.col("pivot.component") != F.col("component")) & _close("pivot.sketch", "sketch", percent))
+    first = near.groupBy("id", "k").agg(F.min(F.struct(_differing("pivot.sketch", "sketch"), F.col("pivot.id").alias("a")))["a"].alias("a"))
+    return first.select("a", F.col("id").alias("b")).distinct()
 
 
 def _all_pairs(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -178,8 +182,9 @@ def _links(members: DataFrame, classes: DataFrame, texts: DataFrame, width: int,
 
     ``members(bucket, id, sketch)``.  Every two members of a bucket are either
     compared or already connected through others when this returns.  Rounds of
-    comparing with a few pivots per bucket go on while they connect at least one
-    member in fifty; what they leave apart is then compared in pairs.  A bucket
+    comparing with a few pivots go on while they link at least one in fifty of the
+    members outside their bucket's largest group; what they leave apart is then
+    compared in pairs.  A bucket
     whose members are all connected takes no part in later rounds.
     """
     labels, links, rounds, stalled = None, None, 0, False
@@ -187,10 +192,11 @@ def _links(members: DataFrame, classes: DataFrame, texts: DataFrame, width: int,
     while True:
         sizes = current.groupBy("bucket", "component").agg(F.count("*").alias("n"))
         open_buckets = (sizes.groupBy("bucket").agg(F.count("*").alias("parts"), F.sum("n").alias("n"),
+                                                    (F.sum("n") - F.max("n")).alias("apart"),
                                                     F.sum(F.col("n") * F.col("n")).alias("within"))
                         .where("parts > 1"))
         open_buckets = saved(open_buckets, "open-buckets")
-        rows, cross = open_buckets.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()
+        rows, apart, cross = open_buckets.agg(F.sum("n"), F.sum("apart"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()
         if not rows:
             return labels
         if labels is not None:
@@ -199,7 +205,7 @@ def _links(members: DataFrame, classes: DataFrame, texts: DataFrame, width: int,
         pairs = _all_pairs(current, classes, percent) if last else _pivot_pairs(current, rounds * PIVOTS, percent)
         found = saved(_confirmed(pairs, texts, width, percent), "links")
         n_found = found.count()
-        stalled = 50 * n_found < rows
+        stalled = 50 * n_found < apart
         if n_found:
             labels = components(found if links is None else links.union(found))
             links = labels.select(F.col("component").alias("a"), F.col("id").alias("b"))
