@@ -548,7 +548,7 @@ def reconcile_scheduled_runs(spark: SparkSession, tables_dir: str, out_dir: str
     t = Tables(spark, tables_dir)
     out = MW.reconcile_scheduled_runs(t.log_messages, t.warehouse_events, t.check_runs)
     out.write.mode("overwrite").partitionBy("run_id").parquet(out_dir)
-    return spark.read.parquet(out_dir).select(F.col("run_id").cast("long"), "source", "lost_accounts")
+    return spark.read.schema(out.schema).parquet(out_dir).select("run_id", "source", "lost_accounts")
 
 
 def reconcile_daily_partitions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

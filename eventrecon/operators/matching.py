@@ -50,7 +50,13 @@ def _with_join_key(df: DataFrame, key: str) -> DataFrame:
 
 
 def _keys_as_join_keys(keys: DataFrame, key: str) -> DataFrame:
-    return keys.select(F.col(key).alias("_jk"))
+    """The positive ``keys``, for joining.
+
+    ``abs`` leaves them as they are, but hides that they are already partitioned
+    by key.  Both sides of the join are then shuffled for it alone, which lets
+    adaptive execution split the partition of a hot key.
+    """
+    return keys.where(F.col(key) > 0).select(F.abs(key).alias("_jk"))
 
 
 def mark_delivered(df: DataFrame, keys: DataFrame, key: str = "payment_account_id") -> DataFrame:
@@ -91,6 +97,7 @@ def match_events(keyed: DataFrame, aligned: DataFrame, key: str = "payment_accou
     one-to-one per key and the n copies are generated after it.
     """
     counts = aligned.where(F.col(key) > 0).groupBy(F.col(key).alias("_jk")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.select(F.abs("_jk").alias("_jk"), "_n")  # as in _keys_as_join_keys
     joined = _with_join_key(keyed, key).join(counts, "_jk", "left").drop("_jk")
     label = F.when(F.col("_n") > 0, F.lit(BOTH)).otherwise(F.lit(LEFT_ONLY))
     cols = [c for c in keyed.columns]

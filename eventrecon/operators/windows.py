@@ -79,23 +79,25 @@ def tag_lookbacks(rows: DataFrame, as_of: dt.datetime, hours: list[int], ts: str
     return tagged.where(F.col(ts) >= start)
 
 
-def cap_per_window(tagged: DataFrame, windows: list[str], cap_col: str, caps: list[int]) -> DataFrame:
-    """Keep, per window, the first ``cap`` rows in page order where the window has a cap.
+def cap_per_window(tagged: DataFrame, windows: list[str], cap_col: str, ts: str = "timestamp") -> DataFrame:
+    """Keep, per window, the first ``cap`` rows in page order (newest first) where the window has a cap.
 
-    Each distinct cap is a literal row-number limit, which Spark evaluates with a
-    partial per-window limit before the shuffle: no window's rows gather in one
-    task beyond its cap.
+    Rows are counted per minute first.  The minutes before the cap is reached
+    stay whole, and rows are ranked only within the minute in which it falls,
+    so a window's rows never gather in one task.
     """
-    uncapped = tagged.where(F.col(cap_col).isNull())
-    w = Window.partitionBy(*windows).orderBy(*page_order())
-    parts = [uncapped]
-    for cap in caps:
-        part = tagged.where(F.col(cap_col) == F.lit(cap)).withColumn("_rn", F.row_number().over(w))
-        parts.append(part.where(F.col("_rn") <= F.lit(cap)).drop("_rn"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    minute = F.date_trunc("minute", ts)
+    capped = tagged.where(F.col(cap_col).isNotNull()).withColumn("_minute", minute)
+    newer = Window.partitionBy(*windows).orderBy(F.col("_minute").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    minutes = capped.groupBy(*windows, "_minute", cap_col).agg(F.count(F.lit(1)).alias("_n"))
+    minutes = (minutes.withColumn("_left", F.col(cap_col) - F.coalesce(F.sum("_n").over(newer), F.lit(0)))
+               .where(F.col("_left") > 0).drop(cap_col))
+    placed = capped.join(minutes, [*windows, "_minute"])
+    whole = placed.where(F.col("_n") <= F.col("_left"))
+    rank = F.row_number().over(Window.partitionBy(*windows, "_minute").orderBy(*page_order()))
+    cut = placed.where(F.col("_n") > F.col("_left")).withColumn("_rn", rank).where(F.col("_rn") <= F.col("_left"))
+    parts = [part.select(*tagged.columns) for part in (tagged.where(F.col(cap_col).isNull()), whole, cut)]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def reduced_warehouse(warehouse: DataFrame, key: str, events: list[str] | None = None,

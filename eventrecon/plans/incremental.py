@@ -8,6 +8,7 @@ appending to it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,17 +36,19 @@ def _finished(spark: SparkSession, progress: str, col: str) -> set:
 def reconcile_daily_partitions(spark: SparkSession, logs: DataFrame, warehouse: DataFrame, streams,
                                days: list[dt.date], out_dir: str, phrase: str, event: str,
                                key: str = "payment_account_id", days_per_job: int = 7,
-                               stop_after_jobs: int | None = None) -> DataFrame:
+                               stop_after_jobs: int | None = None, rerun: Iterable[dt.date] = ()) -> DataFrame:
     """Reconcile each UTC day into partition ``day=...`` of ``out_dir/data``.
 
     Days are processed in order, ``days_per_job`` at a time in one Spark job.
     Each job replaces exactly its days' partitions (dynamic partition
     overwrite), then records them in ``out_dir/_progress``.  A restart skips
-    recorded days and resumes at the first unfinished one.
+    recorded days and resumes at the first unfinished one; recorded days in
+    ``rerun`` are done again.  Every day gets a row without a source, so a day
+    that no longer has losses also replaces its partition.
     ``stop_after_jobs`` stops early, as an interrupted run would.
     """
     data, progress = f"{out_dir}/data", f"{out_dir}/_progress"
-    done = _finished(spark, progress, "day")
+    done = _finished(spark, progress, "day") - set(rerun)
     pending = sorted(d for d in set(days) if d not in done)
     jobs = 0
     for i in range(0, len(pending), days_per_job):
@@ -53,9 +56,10 @@ def reconcile_daily_partitions(spark: SparkSession, logs: DataFrame, warehouse:
             break
         chunk = pending[i:i + days_per_job]
         result = MW.daily_windows(spark, logs, warehouse, streams, chunk, phrase, event, key)
+        marks = spark.createDataFrame([(d,) for d in chunk], "day date")
+        result = result.unionByName(marks, allowMissingColumns=True)
         (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(data))
-        marks = spark.createDataFrame([(d,) for d in chunk], "day date")
         marks.write.mode("append").parquet(progress)
         jobs += 1
     return read_daily_partitions(spark, out_dir)
@@ -66,7 +70,8 @@ def read_daily_partitions(spark: SparkSession, out_dir: str) -> DataFrame:
     schema = "source string, lost_accounts bigint, day date"
     if not _exists(spark, data):
         return spark.createDataFrame([], schema).select("day", "source", "lost_accounts")
-    return spark.read.schema(schema).parquet(data).select("day", "source", "lost_accounts")
+    days = spark.read.schema(schema).parquet(data).where(F.col("source").isNotNull())
+    return days.select("day", "source", "lost_accounts")
 
 
 # --- lost-account ledger ------------------------------------------------------
@@ -104,35 +109,32 @@ def merge_run_into_ledger(ledger: DataFrame, lost: DataFrame, as_of: dt.datetime
 def lost_account_ledger(spark: SparkSession, logs: DataFrame, warehouse: DataFrame, runs: DataFrame,
                         out_dir: str, event: str, key: str = "payment_account_id",
                         stop_after_runs: int | None = None) -> DataFrame:
-    """Merge each run's lost accounts into a ledger, run by run in ``as_of`` order.
+    """Merge the lost accounts of each run not merged before into a ledger, in ``as_of`` order.
 
-    The per-run losses of all runs are computed in one job and written once.
-    The ledger is then merged run by run; version ``n`` is written to
-    ``ledger/v=n`` and recorded in ``_progress`` only after it is complete, so
-    a restart continues from the last recorded version.  The result flags
+    The losses of all new runs are computed in one job and written once.  The
+    ledger is then merged run by run; version ``n`` is written to
+    ``ledger/v=n`` and recorded in ``_progress`` with its run only after it is
+    complete, so a restart continues with the runs that are not recorded, and
+    runs added later are merged by the next call.  The result flags
     accounts with any delivered row of ``event`` at any time.
     """
-    losses_dir, ledger_dir, progress = f"{out_dir}/run_losses", f"{out_dir}/ledger", f"{out_dir}/_progress"
-    order = runs.select("run_id", "as_of").orderBy("as_of", "run_id").collect()
-    done = _finished(spark, progress, "version")
-    if not _exists(spark, f"{losses_dir}/_SUCCESS"):
-        run_lost_keys(logs, warehouse, runs, key).write.mode("overwrite").partitionBy("run_id").parquet(losses_dir)
-    per_run = spark.read.parquet(losses_dir)
-    version = max(done) if done else 0
+    ledger_dir, progress = f"{out_dir}/ledger", f"{out_dir}/_progress"
+    merged = _finished(spark, progress, "run_id")
+    version = max(_finished(spark, progress, "version"), default=0)
     ledger = (spark.read.schema(LEDGER_SCHEMA).parquet(f"{ledger_dir}/v={version}") if version
               else spark.createDataFrame([], LEDGER_SCHEMA))
-    merged = 0
-    for n, r in enumerate(order, start=1):
-        if n <= version:
-            continue
-        if stop_after_runs is not None and merged >= stop_after_runs:
-            break
-        lost = per_run.where(F.col("run_id") == F.lit(r.run_id))
-        path = f"{ledger_dir}/v={n}"
-        merge_run_into_ledger(ledger, lost, r.as_of, key).write.mode("overwrite").parquet(path)
-        spark.createDataFrame([(n, r.run_id)], "version int, run_id long").write.mode("append").parquet(progress)
+    order = [r for r in runs.select("run_id", "as_of").orderBy("as_of", "run_id").collect() if r.run_id not in merged]
+    order = order[:stop_after_runs]
+    if order:
+        new = runs.where(F.col("run_id").isin([r.run_id for r in order]))
+        lost, losses_dir = run_lost_keys(logs, warehouse, new, key), f"{out_dir}/run_losses/after={version}"
+        lost.write.mode("overwrite").partitionBy("run_id").parquet(losses_dir)
+        per_run = spark.read.schema(lost.schema).parquet(losses_dir)
+    for version, r in enumerate(order, start=version + 1):
+        path = f"{ledger_dir}/v={version}"
+        merge_run_into_ledger(ledger, per_run.where(F.col("run_id") == r.run_id), r.as_of, key).write.mode("overwrite").parquet(path)
+        spark.createDataFrame([(version, r.run_id)], "version int, run_id long").write.mode("append").parquet(progress)
         ledger = spark.read.schema(LEDGER_SCHEMA).parquet(path)
-        merged += 1
     delivered = warehouse.where(F.col("event") == F.lit(event)).select(key).where(F.col(key).isNotNull()).distinct()
     flagged = delivered.withColumn("delivered_ever", F.lit(True))
     return ledger.join(flagged, key, "left").fillna({"delivered_ever": False})
@@ -170,7 +172,10 @@ def delivered_account_table(spark: SparkSession, table_dir: str, key: str = "pay
     Exact duplicate rows share their insertion time, hence their batch, so
     summing the per-batch distinct counts counts each distinct row once.
     """
-    return spark.read.parquet(f"{table_dir}/contributions").groupBy(key).agg(
+    path = f"{table_dir}/contributions"
+    schema = f"`{key}` long, first_datetime timestamp, last_datetime timestamp, installs long, batch_day date"
+    batches = spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+    return batches.groupBy(key).agg(
         F.min("first_datetime").alias("first_datetime"),
         F.max("last_datetime").alias("last_datetime"),
         F.sum("installs").cast("long").alias("installs"),
@@ -193,4 +198,4 @@ def delivered_accounts_upsert(spark: SparkSession, warehouse: DataFrame, event:
         upsert_delivered_batches(spark, rows.where(F.col("_day").isin(chunk)), "_day", table_dir, key)
     table = delivered_account_table(spark, table_dir, key)
     table.write.mode("overwrite").parquet(f"{table_dir}/accounts")
-    return spark.read.parquet(f"{table_dir}/accounts")
+    return spark.read.schema(table.schema).parquet(f"{table_dir}/accounts")

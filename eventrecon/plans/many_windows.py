@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from eventrecon.operators import logs as L
 from eventrecon.operators import windows as WN
 
-# More distinct row caps than this among scheduled runs is a configuration error.
-MAX_DISTINCT_CAPS = 64
-
 
 def _window_rows(logs: DataFrame, streams, phrase: str, key: str) -> DataFrame:
     rows = L.filter_phrase(L.filter_streams(logs, streams), phrase)
@@ -62,21 +59,22 @@ def scheduled_run_windows(logs: DataFrame, runs: DataFrame, key: str = "payment_
 
     Runs are joined on their stream ids (an equi join the catalogue-sized run
     table makes a broadcast hash join), then time and phrase are checked per
-    run.  Runs with ``max_rows`` keep only their newest rows.
+    run.  The span of all runs and their streams narrow the log scan.  Runs with ``max_rows`` keep only their newest rows.
     """
     run_streams = runs.select(
         "run_id", F.explode("stream_ids").alias("stream_id"), "as_of", "hours", "phrase", "max_rows"
     )
     start = F.col("as_of") - F.make_dt_interval(hours=F.col("hours"))
+    first, last = runs.agg(F.min(start), F.max("as_of")).first()
+    ids = [r.stream_id for r in run_streams.select("stream_id").distinct().limit(L.MAX_INLINE_STREAMS + 1).collect()]
+    logs = logs.where(F.col("timestamp").between(F.lit(first), F.lit(last)))
+    if len(ids) <= L.MAX_INLINE_STREAMS:
+        logs = logs.where(F.col("stream_id").isin(ids))
     rows = logs.select("stream_id", "timestamp", "source", "message").join(run_streams, "stream_id")
     rows = rows.where(
         F.col("timestamp").between(start, F.col("as_of")) & F.col("message").contains(F.col("phrase"))
     )
-    caps = [r.max_rows for r in runs.where(F.col("max_rows").isNotNull()).select("max_rows").distinct()
-            .limit(MAX_DISTINCT_CAPS + 1).collect()]
-    if len(caps) > MAX_DISTINCT_CAPS:
-        raise ValueError(f"more than {MAX_DISTINCT_CAPS} distinct row caps among the runs")
-    rows = WN.cap_per_window(rows, ["run_id"], "max_rows", sorted(caps))
+    rows = WN.cap_per_window(rows, ["run_id"], "max_rows")
     return L.with_key(rows.select("run_id", "timestamp", "source", "message"), key).drop("message")
 
 

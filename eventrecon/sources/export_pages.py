@@ -37,9 +37,12 @@ def _record_reader(na_words: tuple[str, ...]):
     import codecs
     import csv
     import io
+    import re
 
     errors = "eventrecon-byte-replace"
     na = set(na_words)
+    # Stands for a lone carriage return while records are split; decoded text never holds it.
+    lone_return = "\ud800"
 
     def replace_each_byte(err):
         return "\ufffd", err.start + 1
@@ -53,11 +56,13 @@ def _record_reader(na_words: tuple[str, ...]):
 
     def records(body):
         """Data records of one body: (record_no, timestamp, source, message) as written."""
-        reader = csv.reader(io.StringIO(decode(body), newline=""), strict=False)
+        csv.field_size_limit(2**31 - 1)
+        text = re.sub("\r(?!\n)", lone_return, decode(body))
+        reader = csv.reader(io.StringIO(text, newline=""), strict=False)
         for i, rec in enumerate(reader):
             if i == 0:
                 continue  # the header; names vary between servers, columns go by position
-            fields = list(rec[:3]) + [None] * (3 - len(rec[:3]))
+            fields = [f.replace(lone_return, "\r") for f in rec[:3]] + [None] * (3 - len(rec[:3]))
             yield (i, *[None if f is None or f in na else f for f in fields])
 
     return decode, records

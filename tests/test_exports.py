@@ -80,3 +80,12 @@ def test_slice_completeness(spark):
     assert (first.pages, first.records, first.failed_requests, first.refetched, first.complete) == (1, 4, 1, 1, True)
     second = got[S1]
     assert (second.pages, second.records, second.complete) == (1, 0, True)
+
+
+def test_long_fields_and_lone_carriage_returns(spark):
+    """Made-up page: a message of 1 MB, and a carriage return that does not end a record."""
+    long = "x" * 1_000_000
+    body = f"timestamp,source,message\r\nt1,n1,{long}\r\nt2,n2,one\rtwo\nt3,n3,\"a\rb\r\nc\"\r\n".encode()
+    page = spark.createDataFrame([("r", S0, S1, 0, 1000, S1, 200, "text/csv", body)], PAGE_SCHEMA)
+    got = [(r.source, r.message) for r in X.log_csv_scan(page).orderBy("record_no").collect()]
+    assert got == [("n1", long), ("n2", "one\rtwo"), ("n3", "a\rb\r\nc")]

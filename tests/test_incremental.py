@@ -59,3 +59,32 @@ def test_upsert_is_idempotent_and_order_free(spark, t, scratch_dir):
         F.min("datetime").alias("first_datetime"), F.max("datetime").alias("last_datetime"),
         F.count(F.lit(1)).alias("installs"))
     assert _rows(got) == _rows(want)
+
+
+def test_ledger_merges_runs_added_later(spark, t, scratch_dir):
+    runs = t.check_runs.where((F.col("hours") == 24) & F.col("max_rows").isNull())
+    middle = runs.agg(F.percentile_approx("run_id", 0.5)).first()[0]
+    args = (spark, t.log_messages, t.warehouse_events)
+    whole = INC.lost_account_ledger(*args, runs, f"{scratch_dir}/whole", "install_create")
+    first = INC.lost_account_ledger(*args, runs.where(F.col("run_id") > middle), f"{scratch_dir}/parts", "install_create")
+    assert 0 < first.agg(F.sum("runs_lost")).first()[0] < whole.agg(F.sum("runs_lost")).first()[0]
+    assert _rows(INC.lost_account_ledger(*args, runs, f"{scratch_dir}/parts", "install_create")) == _rows(whole)
+
+
+def test_a_day_done_again_replaces_its_losses(spark, scratch_dir):
+    """Made-up rows: an account that looks lost until its delivery arrives."""
+    at = dt.datetime(2026, 2, 3, 12)
+    logs = spark.createDataFrame([("s", at, "n", "check payment_account_id=5")], "stream_id string, timestamp timestamp, source string, message string")
+    warehouse = spark.createDataFrame([(at.date(), at + dt.timedelta(minutes=1), "install", 5)],
+                                      "date date, datetime timestamp, event string, payment_account_id long")
+
+    def run(delivered, **more):
+        return _rows(INC.reconcile_daily_partitions(spark, logs, delivered, ("s",), [at.date()], scratch_dir, "check", "install", **more))
+
+    lost = [(at.date(), "n", 1)]
+    assert run(warehouse.limit(0)) == lost and run(warehouse) == lost
+    assert run(warehouse, rerun=[at.date()]) == []
+
+
+def test_upsert_of_nothing_gives_an_empty_table(spark, t, scratch_dir):
+    assert INC.delivered_accounts_upsert(spark, t.warehouse_events, "no such event", scratch_dir).collect() == []
