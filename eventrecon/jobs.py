@@ -602,7 +602,7 @@ def stream_losses_by_source(spark: SparkSession, tables_dir: str, out_dir: str |
     t = Tables(spark, tables_dir)
     streams = L.resolve_streams(t.log_streams, STREAM_TITLE)
     logs = stream_parquet(spark, t.path("log_messages"))
-    ST.run_to_end(ST.losses_stream(logs, t.warehouse_events, MAIN_RUN, out_dir, streams))
+    ST.run_to_end(ST.losses_stream(logs, lambda: t.warehouse_events, MAIN_RUN, out_dir, streams))
     return ST.read_loss_report(spark, out_dir)
 
 

@@ -19,6 +19,7 @@ is replayed after a failure replaces its earlier attempt.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -166,7 +167,7 @@ def loss_report(pairs: DataFrame, warehouse: DataFrame, params: ReconcileParams)
     return M.losses_by_source(pairs.select(key, "source"), keys, key)
 
 
-def losses_stream(logs: DataFrame, warehouse: DataFrame, params: ReconcileParams, out_dir: str,
+def losses_stream(logs: DataFrame, open_warehouse: Callable[[], DataFrame], params: ReconcileParams, out_dir: str,
                   streams=L.FROM_PARAMS, once: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Keep the per-node loss report of one log window current.
 
@@ -175,7 +176,7 @@ def losses_stream(logs: DataFrame, warehouse: DataFrame, params: ReconcileParams
     table ``out_dir/pairs/batch_id=N`` is the previous pair table merged with
     the batch's changes (a snapshot, so each batch reads one bounded table,
     not every earlier change), and the report is recomputed from it and the
-    warehouse table as it is then, into ``out_dir/report/batch_id=N``.  A
+    warehouse table as ``open_warehouse`` finds it then, into ``out_dir/report/batch_id=N``.  A
     replayed batch rebuilds the same snapshot from the same inputs, so replays
     and restarts do not double count.  Snapshots older than the previous one
     that this query wrote itself are removed as it goes.
@@ -199,7 +200,7 @@ def losses_stream(logs: DataFrame, warehouse: DataFrame, params: ReconcileParams
         )
         _write_batch(merged, pairs_dir, batch_id)
         snapshot = spark.read.schema(_pairs_schema(key)).parquet(f"{pairs_dir}/batch_id={batch_id}")
-        _write_batch(loss_report(snapshot, warehouse, params), report_dir, batch_id)
+        _write_batch(loss_report(snapshot, open_warehouse(), params), report_dir, batch_id)
         written.append(batch_id)
         for old in [b for b in written if b < batch_id and b != (earlier[-1] if earlier else None)]:
             _delete(spark, f"{pairs_dir}/batch_id={old}")

@@ -77,7 +77,7 @@ def test_loss_monitor_matches_batch_report(spark, tables, scratch_dir):
     streams = L.resolve_streams(t.log_streams, jobs.STREAM_TITLE)
     out = f"{scratch_dir}/out"
     _two_runs(spark, t.path("log_messages"), scratch_dir,
-              lambda s: ST.losses_stream(s, t.warehouse_events, jobs.MAIN_RUN, out, streams))
+              lambda s: ST.losses_stream(s, lambda: t.warehouse_events, jobs.MAIN_RUN, out, streams))
     assert _rows(ST.read_loss_report(spark, out)) == _rows(jobs.losses_by_source(spark, tables))
 
 
