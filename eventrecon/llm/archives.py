@@ -79,10 +79,10 @@ def parse(data: bytes) -> dict[str, object]:
 
 
 def _dictionary(pages: DataFrame) -> bytes:
-    """A dictionary from the beginnings of ``SAMPLE_RECORDS`` pages with the smallest hashes."""
+    """A dictionary from the beginnings of up to ``SAMPLE_RECORDS`` random pages."""
     part = F.substring(F.col("payload"), 1, SAMPLE_BYTES)
-    rows = (pages.select("page_id", "digest", part.alias("part")).orderBy(F.xxhash64("page_id"), "digest")
-            .limit(SAMPLE_RECORDS).collect())
+    share = min(1.0, 1.5 * SAMPLE_RECORDS / max(1, pages.count()))
+    rows = pages.sample(share, seed=1).select("page_id", "digest", part.alias("part")).limit(SAMPLE_RECORDS).collect()
     samples = [record(r.page_id, "", bytes(r.part), r.digest, None) for r in rows]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
