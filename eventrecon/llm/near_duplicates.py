@@ -10,6 +10,11 @@ Documents with equal shingle sets are first reduced to one representative.
 Within a bucket the members are compared with a few pivots at a time, and only
 while they are not yet connected to them, so a large group of near copies costs
 a few comparisons per member instead of one per pair.
+
+Texts are compared only where two sketches allow the similarity: one bit of each
+signature value, and the parities of the shingle counts in 512 bins.  Bins whose
+parities differ hold a shingle that only one of the two sets has, so they count
+the difference of two short sets almost exactly.
 """
 
 from __future__ import annotations
@@ -28,6 +33,7 @@ from eventrecon.llm.tokens import Block, blocks, list_array, mix
 PERMUTATIONS = 126
 BAND_MINIMA = 3
 SKETCH_BITS = 252
+PARITY_BITS = 512
 PIVOTS = 4
 _MULTIPLIERS = np.random.default_rng(11).integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ROW_MULTIPLIERS = np.random.default_rng(12).integers(0, 1 << 63, 2 * BAND_MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -57,6 +63,13 @@ def shingle_sets(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sets), bounds
 
 
+def _parities(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each set, whether each of its bins holds an odd number of shingles, as packed bits."""
+    bins = (mix(hashes ^ np.uint64(0x2545F4914F6CDD1D)) % np.uint64(PARITY_BITS)).astype(np.int64)
+    counts = np.bincount(np.repeat(np.arange(len(sizes)) * PARITY_BITS, sizes) + bins, minlength=len(sizes) * PARITY_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _signatures(width: int):
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,16 +106,17 @@ def _signatures(width: int):
                     "set_a": pa.array(sums[0].view(np.int64)),
                     "set_b": pa.array(sums[1].view(np.int64)),
                     "sketch": list_array(sketch.ravel(), every * sketch.shape[1]),
+                    "parities": list_array(_parities(hashes, sizes), every * (PARITY_BITS // 64)),
                     "bands": list_array(np.stack(bands, 1).ravel().view(np.int64), every * len(bands)),
                 })
     return of_batches
 
 
 def signatures(docs: DataFrame, width: int) -> DataFrame:
-    """Set size, set fingerprint, bit sketch and band keys of each document."""
+    """Set size, set fingerprint, bit sketches and band keys of each document."""
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _signatures(width),
-        "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>, bands array<long>")
+        "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>, parities array<long>, bands array<long>")
 
 
 def _similar_sets(width: int, percent: int):
@@ -135,20 +149,30 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
     return both.select("a", "b", "text_a", "text_b").mapInArrow(_similar_sets(width, percent), "a long, b long")
 
 
-def _differing(one: str, other: str) -> Column:
+def _differing(one: str, other: str, sketch: str, bits: int) -> Column:
     """Number of bits in which two sketches differ."""
-    return sum((F.bit_count(F.col(one)[i].bitwiseXOR(F.col(other)[i])) for i in range(1, 4)),
-               F.bit_count(F.col(one)[0].bitwiseXOR(F.col(other)[0])))
+    words = [F.bit_count(F.col(f"{one}.{sketch}")[i].bitwiseXOR(F.col(f"{other}.{sketch}")[i])) for i in range(-(-bits // 64))]
+    return sum(words[1:], words[0])
 
 
 def _close(one: str, other: str, percent: int) -> Column:
-    """Whether two sketches differ in few enough bits for the similarity.
-
-    Two documents of similarity s agree in a bit with chance (1 + s) / 2; four
-    and a half standard deviations are allowed on top.
+    """Whether the sketches of two documents allow the similarity.
+
+    Two documents of similarity s agree in a signature bit with chance
+    (1 + s) / 2; four and a half standard deviations are allowed on top.  Their
+    sets differ in at most (1 - s) / (1 + s) of the sum of their sizes, and in no
+    fewer shingles than parities.  Where the difference is large, several of its
+    shingles meet in a bin; then five standard deviations above the expected
+    number of differing parities are allowed.
     """
     miss = (1 - percent / 100) / 2
-    return _differing(one, other) <= int(SKETCH_BITS * miss + 4.5 * (SKETCH_BITS * miss * (1 - miss)) ** 0.5) + 1
+    signature_bits = int(SKETCH_BITS * miss + 4.5 * (SKETCH_BITS * miss * (1 - miss)) ** 0.5) + 1
+    most = (F.col(f"{one}.n_shingles") + F.col(f"{other}.n_shingles")) * F.lit((100 - percent) / (100 + percent)) + F.lit(1e-6)
+    fade = F.exp(most * F.lit(-2 / PARITY_BITS))
+    spread = F.sqrt(F.greatest(F.lit(0.0), (1 - F.pow(fade, 2)) * (PARITY_BITS / 4) - most * F.pow(fade, 2)))
+    parity_bits = F.least(most, (1 - fade) * (PARITY_BITS / 2) + spread * 5 + 1)
+    return ((_differing(one, other, "sketch", SKETCH_BITS) <= signature_bits)
+            & (_differing(one, other, "parities", PARITY_BITS) <= parity_bits))
 
 
 def _pivot_pairs(members: DataFrame, first_order: int, percent: int) -> DataFrame:
@@ -159,11 +183,11 @@ def _pivot_pairs(members: DataFrame, first_order: int, percent: int) -> DataFram
     """
     orders = [F.xxhash64("id", F.lit(k)) if k else F.col("id") for k in range(first_order, first_order + PIVOTS)]
     pivots = members.groupBy("bucket").agg(F.array(*[
-        F.min(F.struct(order.alias("o"), F.lit(k).alias("k"), F.struct("id", "component", "sketch").alias("pivot")))
+        F.min(F.struct(order.alias("o"), F.lit(k).alias("k"), F.struct("id", "component", "marks").alias("pivot")))
         for k, order in enumerate(orders)]).alias("pivots"))
-    paired = members.join(pivots, "bucket").select("id", "component", "sketch", F.inline("pivots"))
-    near = paired.where((F.col("pivot.component") != F.col("component")) & _close("pivot.sketch", "sketch", percent))
-    first = near.groupBy("id", "k").agg(F.min(F.struct(_differing("pivot.sketch", "sketch"), F.col("pivot.id").alias("a")))["a"].alias("a"))
+    paired = members.join(pivots, "bucket").select("id", "component", "marks", F.inline("pivots"))
+    near = paired.where((F.col("pivot.component") != F.col("component")) & _close("pivot.marks", "marks", percent))
+    first = near.groupBy("id", "k").agg(F.min(F.struct(_differing("pivot.marks", "marks", "parities", PARITY_BITS), F.col("pivot.id").alias("a")))["a"].alias("a"))
     return first.select("a", F.col("id").alias("b")).distinct()
 
 
@@ -172,7 +196,7 @@ def _all_pairs(members: DataFrame, classes: DataFrame, percent: int) -> DataFram
     full = members.join(classes.select("id", "bands"), "id")
     one, other = full.alias("x"), full.alias("y")
     pairs = one.join(other, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.id") < F.col("y.id"))
-                     & (F.col("x.component") != F.col("y.component")) & _close("x.sketch", "y.sketch", percent)
+                     & (F.col("x.component") != F.col("y.component")) & _close("x.marks", "y.marks", percent)
                      & (F.get(F.array_intersect("x.bands", "y.bands"), F.lit(0)) == F.col("x.bucket")))
     return pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 
@@ -180,7 +204,7 @@ def _all_pairs(members: DataFrame, classes: DataFrame, percent: int) -> DataFram
 def _links(members: DataFrame, classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame | None:
     """``(id, component)`` of bucket members, from confirmed links only.
 
-    ``members(bucket, id, sketch)``.  Every two members of a bucket are either
+    ``members(bucket, id, marks)``.  Every two members of a bucket are either
     compared or already connected through others when this returns.  Rounds of
     comparing with a few pivots go on while they link at least one in fifty of the
     members outside their bucket's largest group; what they leave apart is then
@@ -232,11 +256,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     marks = saved(signatures(docs, width), "signatures")
     usable = marks.where("doc_id is not null and n_shingles > 0")
     key = ["n_shingles", "set_a", "set_b"]
-    classes = saved(usable.groupBy(*key).agg(F.min(F.struct("doc_id", "sketch", "bands")).alias("one"))
+    classes = saved(usable.groupBy(*key).agg(F.min(F.struct("doc_id", "sketch", "parities", "bands")).alias("one"))
                     .select(*key, "one.*"), "classes")
     placed = classes.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = saved(placed.join(shared, "bucket").join(classes.select(F.col("doc_id").alias("id"), "sketch"), "id"), "buckets")
+    members = saved(placed.join(shared, "bucket").join(classes.select(F.col("doc_id").alias("id"), F.struct("n_shingles", "sketch", "parities").alias("marks")), "id"), "buckets")
     ids = members.select("id").distinct()
     texts = saved(docs.select(F.col("doc_id").cast("long"), "text")
                   .join(ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi"), "candidates")
@@ -250,7 +274,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 
 def _placed(marks: DataFrame, groups: DataFrame, key: list[str]) -> DataFrame:
-    found = marks.drop("sketch", "bands").join(groups, key, "left")
+    found = marks.drop("sketch", "parities", "bands").join(groups, key, "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return found.select("doc_id", "n_shingles", component.alias("component_id"),
                         F.col("doc_id").eqNullSafe(component).alias("kept"))
