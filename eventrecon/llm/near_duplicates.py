@@ -175,6 +175,10 @@ def _close(one: str, other: str, percent: int) -> Column:
             & (_differing(one, other, "parities", PARITY_BITS) <= parity_bits))
 
 
+def _by_bucket(members: DataFrame, *more: str) -> DataFrame:
+    return members.select(F.explode("buckets").alias("bucket"), "id", "component", *more)
+
+
 def _pivot_pairs(members: DataFrame, first_order: int, percent: int) -> DataFrame:
     """Members paired with a few pivots of their buckets to which they are not connected yet.
 
@@ -182,51 +186,52 @@ def _pivot_pairs(members: DataFrame, first_order: int, percent: int) -> DataFram
     Of all its buckets' pivots, a member takes the closest in each order.
     """
     orders = [F.xxhash64("id", F.lit(k)) if k else F.col("id") for k in range(first_order, first_order + PIVOTS)]
-    pivots = members.groupBy("bucket").agg(F.array(*[
+    placed = _by_bucket(members, "marks")
+    pivots = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.array(*[
         F.min(F.struct(order.alias("o"), F.lit(k).alias("k"), F.struct("id", "component", "marks").alias("pivot")))
-        for k, order in enumerate(orders)]).alias("pivots"))
-    paired = members.join(pivots, "bucket").select("id", "component", "marks", F.inline("pivots"))
+        for k, order in enumerate(orders)]).alias("pivots")).where("low < high")
+    paired = placed.join(pivots, "bucket").select("id", "component", "marks", F.inline("pivots"))
     near = paired.where((F.col("pivot.component") != F.col("component")) & _close("pivot.marks", "marks", percent))
     first = near.groupBy("id", "k").agg(F.min(F.struct(_differing("pivot.marks", "marks", "parities", PARITY_BITS), F.col("pivot.id").alias("a")))["a"].alias("a"))
     return first.select("a", F.col("id").alias("b")).distinct()
 
 
-def _all_pairs(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+def _all_pairs(members: DataFrame, percent: int) -> DataFrame:
     """Each pair of members that share a bucket and are not connected, once: in the first bucket they share."""
-    full = members.join(classes.select("id", "bands"), "id")
+    placed = _by_bucket(members)
+    open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    full = saved(placed.join(open_buckets, "bucket", "left_semi").select("bucket", "id")
+                 .join(members, "id"), "open-members")
     one, other = full.alias("x"), full.alias("y")
     pairs = one.join(other, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.id") < F.col("y.id"))
                      & (F.col("x.component") != F.col("y.component")) & _close("x.marks", "y.marks", percent)
-                     & (F.get(F.array_intersect("x.bands", "y.bands"), F.lit(0)) == F.col("x.bucket")))
+                     & (F.get(F.array_intersect("x.buckets", "y.buckets"), F.lit(0)) == F.col("x.bucket")))
     return pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 
 
-def _links(members: DataFrame, classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame | None:
+def _links(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame | None:
     """``(id, component)`` of bucket members, from confirmed links only.
 
-    ``members(bucket, id, marks)``.  Every two members of a bucket are either
+    ``members(id, buckets, marks)``.  Every two members of a bucket are either
     compared or already connected through others when this returns.  Rounds of
     comparing with a few pivots go on while they link at least one in fifty of the
     members outside their bucket's largest group; what they leave apart is then
-    compared in pairs.  A bucket
-    whose members are all connected takes no part in later rounds.
+    compared in pairs.  A bucket whose members are all connected takes no part in
+    later rounds.
     """
     labels, links, rounds, stalled = None, None, 0, False
     current = members.withColumn("component", F.col("id"))
     while True:
-        sizes = current.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+        sizes = _by_bucket(current).groupBy("bucket", "component").agg(F.count("*").alias("n"))
         open_buckets = (sizes.groupBy("bucket").agg(F.count("*").alias("parts"), F.sum("n").alias("n"),
                                                     (F.sum("n") - F.max("n")).alias("apart"),
                                                     F.sum(F.col("n") * F.col("n")).alias("within"))
                         .where("parts > 1"))
-        open_buckets = saved(open_buckets, "open-buckets")
         rows, apart, cross = open_buckets.agg(F.sum("n"), F.sum("apart"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()
         if not rows:
             return labels
-        if labels is not None:
-            current = saved(current.join(open_buckets.select("bucket"), "bucket", "left_semi"), "open-members")
         last = stalled or cross <= 2 * PIVOTS * rows
-        pairs = _all_pairs(current, classes, percent) if last else _pivot_pairs(current, rounds * PIVOTS, percent)
+        pairs = _all_pairs(current, percent) if last else _pivot_pairs(current, rounds * PIVOTS, percent)
         found = saved(_confirmed(pairs, texts, width, percent), "links")
         n_found = found.count()
         stalled = 50 * n_found < apart
@@ -236,7 +241,7 @@ def _links(members: DataFrame, classes: DataFrame, texts: DataFrame, width: int,
         if last:
             return labels
         if n_found:
-            current = saved(current.drop("component").join(labels, "id", "left")
+            current = saved(members.join(labels, "id", "left")
                             .withColumn("component", F.coalesce("component", "id")), "labelled-members")
         rounds += 1
 
@@ -260,11 +265,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                     .select(*key, "one.*"), "classes")
     placed = classes.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = saved(placed.join(shared, "bucket").join(classes.select(F.col("doc_id").alias("id"), F.struct("n_shingles", "sketch", "parities").alias("marks")), "id"), "buckets")
-    ids = members.select("id").distinct()
+    buckets = placed.join(shared, "bucket").groupBy("id").agg(F.collect_list("bucket").alias("buckets"))
+    traits = classes.select(F.col("doc_id").alias("id"), F.struct("n_shingles", "sketch", "parities").alias("marks"))
+    members = saved(buckets.join(traits, "id"), "members")
     texts = saved(docs.select(F.col("doc_id").cast("long"), "text")
-                  .join(ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi"), "candidates")
-    labels = _links(members, classes.withColumnRenamed("doc_id", "id"), texts, width, percent)
+                  .join(members.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), "candidates")
+    labels = _links(members, texts, width, percent)
     groups = classes.select(*key, F.col("doc_id").alias("id"))
     if labels is None:
         groups = groups.withColumn("component", F.col("id"))
