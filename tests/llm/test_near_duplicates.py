@@ -34,6 +34,18 @@ def test_shingle_sets_count_distinct_word_runs():
     assert np.diff(sets[0][1]).tolist() == [len(plain.shingles(t, 2)) for t in texts]
 
 
+def test_parities_differ_in_at_most_the_shingles_that_differ():
+    base = "the quick brown fox jumps over the lazy dog while seven tired cats look on from a low wall"
+    texts = [base, base.replace("fox", "hare"), base.replace("seven tired", "some"), "", "other words"]
+    (hashes, bounds), = (shingle_sets(block, 2) for block in blocks(pa.array(texts)))
+    sets = [set(hashes[a:b].tolist()) for a, b in zip(bounds[:-1], bounds[1:])]
+    bits = np.unpackbits(module._parities(hashes, np.diff(bounds)).view(np.uint8)).reshape(len(texts), module.PARITY_BITS)
+    for one, x in zip(sets, bits):
+        for other, y in zip(sets, bits):
+            differing = int((x != y).sum())
+            assert differing <= len(one ^ other) and (differing - len(one ^ other)) % 2 == 0
+
+
 def test_odd_rows(odd_docs):
     rows = near_duplicates(odd_docs, 2).collect()
     assert len(rows) == odd_docs.count()
