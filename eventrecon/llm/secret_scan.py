@@ -26,8 +26,9 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 # Random strings are looked for among runs of these characters.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 # Digests in either case, UUIDs, and words or numbers joined by hyphens, underscores or slashes are not secrets.
+# A run of letters alone can be a word or a key, which its characters per token tell.
 KNOWN = re.compile(r"[0-9A-F]+|[0-9a-f]+|[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
-                   r"|([A-Z]?[a-z]+|[A-Z]+|[0-9]+)([-_/=]+([A-Z]?[a-z]+|[A-Z]+|[0-9]+))*[-_/=]*")
+                   r"|([A-Z]?[a-z]+|[A-Z]+|[0-9]+)([-_/=]+([A-Z]?[a-z]+|[A-Z]+|[0-9]+))+[-_/=]*")
 MAX_CHARS_PER_TOKEN = 2.0
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -59,7 +60,7 @@ def random_spans(text: str, taken: list[tuple[int, int, int]], tokens: tiktoken.
     """Spans outside ``taken`` with at most ``most`` characters per token."""
     found = []
     for m in CANDIDATE.finditer(text):
-        if (not m[0].isalpha() and not KNOWN.fullmatch(m[0])
+        if (not KNOWN.fullmatch(m[0])
                 and not any(s < m.end() and m.start() < e for s, _, e in taken)
                 and len(m[0]) <= most * len(tokens.encode_ordinary(m[0]))):
             found.append((m.start(), 3, m.end()))
