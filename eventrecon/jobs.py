@@ -26,6 +26,7 @@ from eventrecon.operators import warehouse as W
 from eventrecon.plans import exports as EX
 from eventrecon.plans import incremental as INC
 from eventrecon.plans import many_windows as MW
+from eventrecon.plans import repair as R
 from eventrecon.plans import sinks as S
 from eventrecon.plans.reconcile import Reconciliation
 from eventrecon.sources import export_pages as X
@@ -33,6 +34,7 @@ from eventrecon.sources import warehouse as WS
 from eventrecon.session import new_output_dir
 from eventrecon.sources.tables import Tables
 from eventrecon.streaming import monitors as ST
+from eventrecon.streaming import undelivered as UD
 from eventrecon.streaming.sources import stream_parquet
 
 STREAM_TITLE = "app install checks"
@@ -542,6 +544,34 @@ def reconcile_from_exports(spark: SparkSession, tables_dir: str, out_dir: str |
     return run.losses
 
 
+def audit_exports_against_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Install checks that the searches returned and that the log holds, per search slice.
+
+    Shows losses that no report could see because the search never returned the
+    message; writes the log rows that the exports lack.
+    """
+    out_dir = out_dir or new_output_dir(spark, "audit_exports_against_log")
+    t = Tables(spark, tables_dir)
+    streams = L.resolve_streams(t.log_streams, STREAM_TITLE)
+    return EX.audit_exports(t.export_pages, t.log_messages, streams, MAIN_RUN.phrase, out_dir).select(
+        "slice_start", "slice_end", "logged", "exported", "not_exported", "not_logged")
+
+
+def backfill_lost_installs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Warehouse rows for all logged installs that never arrived, ready to be inserted."""
+    out_dir = out_dir or new_output_dir(spark, "backfill_lost_installs")
+    t = Tables(spark, tables_dir)
+    streams = L.resolve_streams(t.log_streams, STREAM_TITLE)
+    return R.backfill_lost_installs(t.log_messages, t.warehouse_events, streams, MAIN_RUN.phrase, MAIN_RUN.event, out_dir)
+
+
+def recover_warehouse_accounts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Warehouse rows stored without a valid account, with the account that their other ids point to."""
+    out_dir = out_dir or new_output_dir(spark, "recover_warehouse_accounts")
+    found = R.recover_accounts(Tables(spark, tables_dir).warehouse_events, out_dir)
+    return found.select("date", "datetime", "event", "user_id", "unified_id", "device_id", "candidates", MAIN_RUN.key)
+
+
 def reconcile_scheduled_runs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Loss report of every scheduled run, written partitioned by run id."""
     out_dir = out_dir or new_output_dir(spark, "reconcile_scheduled_runs")
@@ -614,6 +644,16 @@ def stream_export_ingest(spark: SparkSession, tables_dir: str, out_dir: str | No
     return ST.read_export_logs(spark, out_dir)
 
 
+def stream_undelivered_installs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Streams log and warehouse together; returns the installs without a delivery within a day of them."""
+    out_dir = out_dir or new_output_dir(spark, "stream_undelivered_installs")
+    t = Tables(spark, tables_dir)
+    streams = L.resolve_streams(t.log_streams, STREAM_TITLE)
+    logs, warehouse = (stream_parquet(spark, t.path(name)) for name in ("log_messages", "warehouse_events"))
+    ST.run_to_end(UD.undelivered_installs_stream(logs, warehouse, out_dir, streams, MAIN_RUN.phrase, MAIN_RUN.event))
+    return UD.read_undelivered_installs(spark, out_dir)
+
+
 # --- warehouse query ----------------------------------------------------------
 
 def warehouse_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

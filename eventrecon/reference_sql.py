@@ -642,9 +642,55 @@ WHERE stream_id IN (SELECT stream_id FROM log_streams WHERE title = '{_TITLE}')
 GROUP BY 1, 2
 """
 
-SEARCH_WINDOW_ROWS = f"""
-WITH {_W}
-SELECT {_utc('"timestamp"')} AS "timestamp", source, message FROM w
+def _na_null(raw: str) -> str:
+    return f"CASE WHEN {raw} NOT IN {_NA} THEN {raw} END"
+
+
+_INSTALLS = f"""
+installs AS (
+    SELECT message_id, "timestamp", source,
+           {_typed(_field("payment_account_id"))} AS payment_account_id,
+           {_typed(_field("user_id"))} AS user_id,
+           {_na_null(_field("unified_id"))} AS unified_id,
+           {_na_null(_field("device_id"))} AS device_id
+    FROM log_messages
+    WHERE stream_id IN (SELECT stream_id FROM log_streams WHERE title = '{_TITLE}')
+      AND strpos(message, '{_PHRASE}') > 0
+)"""
+
+BACKFILL_LOST_INSTALLS = f"""
+WITH {_INSTALLS}
+SELECT DISTINCT CAST({_utc('"timestamp"')} AS DATE) AS "date", {_utc('"timestamp"')} AS datetime,
+       'install_create' AS event, payment_account_id, user_id, unified_id, device_id
+FROM installs
+WHERE payment_account_id > 0
+  AND payment_account_id NOT IN (
+      SELECT payment_account_id FROM warehouse_events WHERE event = 'install_create' AND payment_account_id > 0)
+"""
+
+STREAM_UNDELIVERED_INSTALLS = f"""
+WITH {_INSTALLS}
+SELECT DISTINCT message_id, {_utc('"timestamp"')} AS "timestamp", source, payment_account_id
+FROM installs i
+WHERE NOT EXISTS (
+    SELECT 1 FROM warehouse_events w
+    WHERE w.event = 'install_create' AND w.payment_account_id > 0 AND w.payment_account_id = i.payment_account_id
+      AND w.datetime BETWEEN i."timestamp" - INTERVAL 24 HOUR AND i."timestamp" + INTERVAL 24 HOUR)
+"""
+
+RECOVER_WAREHOUSE_ACCOUNTS = f"""
+WITH numbered AS (SELECT *, row_number() OVER () AS n FROM warehouse_events),
+broken AS (SELECT * FROM numbered WHERE payment_account_id IS NULL OR payment_account_id <= 0),
+valid AS (SELECT DISTINCT payment_account_id, user_id, unified_id, device_id FROM warehouse_events WHERE payment_account_id > 0),
+links AS (
+    SELECT n, v.payment_account_id FROM broken b JOIN valid v ON b.user_id = v.user_id AND b.user_id > 0
+    UNION SELECT n, v.payment_account_id FROM broken b JOIN valid v ON b.unified_id = v.unified_id AND b.unified_id <> ''
+    UNION SELECT n, v.payment_account_id FROM broken b JOIN valid v ON b.device_id = v.device_id AND b.device_id <> ''
+),
+found AS (SELECT n, count(*) AS candidates, min(payment_account_id) AS account FROM links GROUP BY n)
+SELECT "date", {_utc("datetime")} AS datetime, event, user_id, unified_id, device_id,
+       coalesce(candidates, 0) AS candidates, CASE WHEN candidates = 1 THEN account END AS payment_account_id
+FROM broken LEFT JOIN found USING (n)
 """
 
 # Report name -> reference SQL.
@@ -660,7 +706,6 @@ BY_REPORT = {
     "stream_phrase_volume_by_window": STREAM_PHRASE_VOLUME_BY_WINDOW,
     "delivered_events": DELIVERED_EVENTS,
     "warehouse_scan": DELIVERED_EVENTS,
-    "log_search_scan": SEARCH_WINDOW_ROWS,
     "align_to_log_start": ALIGN_TO_LOG_START,
     "lookback_date": LOOKBACK_DATE,
     "match_events": MATCH_EVENTS,
@@ -710,4 +755,7 @@ BY_REPORT = {
     "reconcile_scheduled_runs": RECONCILE_SCHEDULED_RUNS,
     "lost_account_ledger": LOST_ACCOUNT_LEDGER,
     "delivered_accounts_upsert": DELIVERED_ACCOUNTS_UPSERT,
+    "backfill_lost_installs": BACKFILL_LOST_INSTALLS,
+    "recover_warehouse_accounts": RECOVER_WAREHOUSE_ACCOUNTS,
+    "stream_undelivered_installs": STREAM_UNDELIVERED_INSTALLS,
 }

@@ -11,9 +11,9 @@ Four queries, each given a streaming DataFrame and an output folder:
   each page once.
 
 Layout of an output folder: ``_checkpoint`` (offsets and state), plus the
-query's tables.  Tables written by ``foreachBatch`` are partitioned by
-``batch_id`` and every batch overwrites only its own partition, so a batch that
-is replayed after a failure replaces its earlier attempt.
+query's tables.  Tables written by ``foreachBatch`` hold a folder per batch
+(``batch_id=N``) or merged runs of batches (:mod:`eventrecon.streaming.runs`), and
+a batch that is replayed after a failure replaces its earlier attempt.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from eventrecon.functions.messages import field_value, typed_key, with_id_fields
 from eventrecon.operators import logs as L
 from eventrecon.operators import matching as M
 from eventrecon.sources import export_pages as X
+from eventrecon.streaming.runs import RunTable
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -56,20 +57,20 @@ def _committed_batches(spark: SparkSession, table_dir: str) -> list[int]:
     return sorted(out)
 
 
-def _write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
 
 
-def _read_batches(spark: SparkSession, table_dir: str, schema: str, before: int | None = None) -> DataFrame:
-    """Rows of the completed batch partitions (those below ``before`` if given)."""
-    ids = [b for b in _committed_batches(spark, table_dir) if before is None or b < before]
+def _read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """Rows of the completed batch partitions."""
+    ids = _committed_batches(spark, table_dir)
     if not ids:
         return spark.createDataFrame([], schema)
     paths = [f"{table_dir}/batch_id={b}" for b in ids]
     return spark.read.schema(schema).parquet(*paths)
 
 
-def _start(writer, out_dir: str, once: bool, processing_time: str | None) -> StreamingQuery:
+def start_query(writer, out_dir: str, once: bool, processing_time: str | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", f"{out_dir}/_checkpoint")
     if once:
         writer = writer.trigger(availableNow=True)
@@ -101,7 +102,7 @@ def parsed_logs_stream(logs: DataFrame, out_dir: str, fields=ID_FIELDS, once: bo
     rows = logs.select("message_id", "timestamp", "source", "message").dropDuplicates(["message_id"])
     parsed = with_id_fields(rows, "message", fields).drop("message")
     writer = parsed.writeStream.format("parquet").option("path", f"{out_dir}/parsed").outputMode("append")
-    return _start(writer, out_dir, once, processing_time)
+    return start_query(writer, out_dir, once, processing_time)
 
 
 def read_parsed_logs(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -113,13 +114,18 @@ def read_parsed_logs(spark: SparkSession, out_dir: str) -> DataFrame:
 WINDOW_COUNTS_SCHEMA = "window_start timestamp, source string, k bigint, rows bigint"
 
 
+def _volume_updates(out_dir: str) -> RunTable:
+    return RunTable(f"{out_dir}/updates", WINDOW_COUNTS_SCHEMA, lambda rows, oldest: rows.groupBy(
+        "window_start", "source", "k").agg(F.max("rows").alias("rows")))
+
+
 def phrase_volume_stream(logs: DataFrame, out_dir: str, streams, phrase: str, key: str = "payment_account_id",
                          window: str = "10 minutes", once: bool = True,
                          processing_time: str | None = None) -> StreamingQuery:
     """Running row counts per (window, node, account) of phrase messages.
 
     The stateful aggregation emits, after each batch, the groups whose count
-    changed with their full count; those updates land in ``out_dir/updates``.
+    changed with their full count; those updates are merged in ``out_dir/updates``.
     Counts only grow, so the latest update of a group is its largest, and a
     replayed batch changes nothing.  No watermark: late rows still count, at
     the cost of state that grows with the number of groups.
@@ -131,16 +137,14 @@ def phrase_volume_stream(logs: DataFrame, out_dir: str, streams, phrase: str, ke
         typed_key(field_value("message", key)).alias("k"),
     )
     counts = keyed.groupBy("window_start", "source", "k").agg(F.count(F.lit(1)).alias("rows"))
-    updates = f"{out_dir}/updates"
-    writer = counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: _write_batch(df, updates, bid))
-    return _start(writer, out_dir, once, processing_time)
+    updates = _volume_updates(out_dir)
+    writer = counts.writeStream.outputMode("update").foreachBatch(updates.add)
+    return start_query(writer, out_dir, once, processing_time)
 
 
 def read_phrase_volume(spark: SparkSession, out_dir: str) -> DataFrame:
     """Messages and distinct typed accounts per (window start, node)."""
-    updates = _read_batches(spark, f"{out_dir}/updates", WINDOW_COUNTS_SCHEMA)
-    latest = updates.groupBy("window_start", "source", "k").agg(F.max("rows").alias("rows"))
-    return latest.groupBy("window_start", "source").agg(
+    return _volume_updates(out_dir).rows(spark).groupBy("window_start", "source").agg(
         F.sum("rows").cast("long").alias("messages"), F.count("k").alias("accounts")
     )
 
@@ -198,16 +202,16 @@ def losses_stream(logs: DataFrame, open_warehouse: Callable[[], DataFrame], para
         merged = previous.unionByName(batch.select(key, "source", "first_ts")).groupBy(key, "source").agg(
             F.min("first_ts").alias("first_ts")
         )
-        _write_batch(merged, pairs_dir, batch_id)
+        write_batch(merged, pairs_dir, batch_id)
         snapshot = spark.read.schema(_pairs_schema(key)).parquet(f"{pairs_dir}/batch_id={batch_id}")
-        _write_batch(loss_report(snapshot, open_warehouse(), params), report_dir, batch_id)
+        write_batch(loss_report(snapshot, open_warehouse(), params), report_dir, batch_id)
         written.append(batch_id)
         for old in [b for b in written if b < batch_id and b != (earlier[-1] if earlier else None)]:
             _delete(spark, f"{pairs_dir}/batch_id={old}")
             written.remove(old)
 
     writer = pairs.writeStream.outputMode("update").foreachBatch(apply)
-    return _start(writer, out_dir, once, processing_time)
+    return start_query(writer, out_dir, once, processing_time)
 
 
 def _delete(spark: SparkSession, path: str) -> None:
@@ -239,27 +243,28 @@ def export_ingest_stream(pages: DataFrame, out_dir: str, once: bool = True,
     with an anti join on ``out_dir/seen``.  Records go to ``out_dir/logs``,
     records whose time does not parse to ``out_dir/quarantine``.
     """
-    seen_dir, logs_dir, bad_dir = f"{out_dir}/seen", f"{out_dir}/logs", f"{out_dir}/quarantine"
+    logs_dir, bad_dir = f"{out_dir}/logs", f"{out_dir}/quarantine"
+    seen = RunTable(f"{out_dir}/seen", SEEN_SCHEMA, lambda rows, oldest: rows.distinct())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         first = Window.partitionBy("slice_start", "page_offset").orderBy("fetched_at", "request_id")
         ok = X.successful(batch).withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1).drop("_rn")
-        earlier = _read_batches(spark, seen_dir, SEEN_SCHEMA, before=batch_id)
+        earlier = seen.rows(spark, batch_id, among=ok.select("slice_start", "page_offset"))
         new = ok.join(earlier, ["slice_start", "page_offset"], "left_anti")
         new = new.persist()
         try:
             recs = X.typed_records(new)
-            _write_batch(recs.where(F.col("timestamp").isNotNull()).select(
+            write_batch(recs.where(F.col("timestamp").isNotNull()).select(
                 "timestamp", "source", "message", "slice_start", "page_offset"), logs_dir, batch_id)
-            _write_batch(recs.where(F.col("timestamp").isNull()).select(
+            write_batch(recs.where(F.col("timestamp").isNull()).select(
                 "request_id", "record_no", "timestamp_text", "source", "message"), bad_dir, batch_id)
-            _write_batch(new.select("slice_start", "page_offset"), seen_dir, batch_id)
+            seen.add(new.select("slice_start", "page_offset"), batch_id)
         finally:
             new.unpersist()
 
     writer = pages.writeStream.foreachBatch(apply)
-    return _start(writer, out_dir, once, processing_time)
+    return start_query(writer, out_dir, once, processing_time)
 
 
 def read_export_logs(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -7,12 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+import oracle
 from eventrecon import jobs
 from eventrecon.functions.messages import field_value, typed_key
 from eventrecon.operators import logs as L
+from eventrecon.reference_sql import STREAM_UNDELIVERED_INSTALLS
 from eventrecon.sources import export_pages as X
 from eventrecon.sources.tables import Tables
 from eventrecon.streaming import monitors as ST
+from eventrecon.streaming import undelivered as UD
+from eventrecon.streaming.runs import RunTable
 from eventrecon.streaming.sources import stream_parquet
 
 
@@ -103,3 +107,47 @@ def test_export_ingest_takes_each_page_once(spark, tables, scratch_dir):
     want = X.typed_records(X.earliest_responses(t.export_pages)).where(F.col("timestamp").isNotNull()).select(
         "timestamp", "source", "message", "slice_start", "page_offset")
     assert _rows(ST.read_export_logs(spark, out)) == _rows(want)
+
+
+def _undelivered(spark, t, folder, out):
+    streams = L.resolve_streams(t.log_streams, jobs.STREAM_TITLE)
+    logs, warehouse = (stream_parquet(spark, f"{folder}/{name}", max_files_per_trigger=1) for name in ("logs", "warehouse"))
+    ST.run_to_end(UD.undelivered_installs_stream(logs, warehouse, out, streams, jobs.MAIN_RUN.phrase, jobs.MAIN_RUN.event))
+
+
+@pytest.mark.parametrize("late", ["logs", "warehouse", "both"])
+def test_undelivered_installs_in_any_order(spark, tables, scratch_dir, late):
+    """One side comes after the other, or both in turn; the query stops and restarts in between."""
+    t = Tables(spark, tables)
+    parts = {"logs": _split(t.path("log_messages"), f"{scratch_dir}/logs", 3, "message_id"),
+             "warehouse": _split(t.path("warehouse_events"), f"{scratch_dir}/warehouse", 3, "inserted_at")}
+    for name, paths in parts.items():
+        _release(paths[:1] if name == late else paths[:2] if late == "both" else paths)
+    _undelivered(spark, t, scratch_dir, f"{scratch_dir}/out")
+    before = UD.read_undelivered_installs(spark, f"{scratch_dir}/out").count()
+    for name, paths in parts.items():
+        _release([p for p in paths if not os.path.exists(p)])
+    _undelivered(spark, t, scratch_dir, f"{scratch_dir}/out")
+    _, want = oracle.duckdb_rows(tables, STREAM_UNDELIVERED_INSTALLS)
+    got = [tuple(r) for r in UD.read_undelivered_installs(spark, f"{scratch_dir}/out").collect()]
+    assert oracle.same(got, want), oracle.diff(got, want)
+    if late == "warehouse":
+        changes = spark.read.parquet(f"{scratch_dir}/out/alerts")
+        assert before > len(got) and changes.where("withdrawn").count() > 0
+
+
+def test_runs_of_batches_stay_few_and_survive_replays(spark, scratch_dir):
+    def table():
+        return RunTable(f"{scratch_dir}/t", "k long, n long", lambda rows, oldest: rows.groupBy("k").agg(F.max("n").alias("n")))
+
+    runs = table()
+    for batch in range(11):
+        rows = spark.createDataFrame([(batch % 3, batch), (100 + batch, 0)], "k long, n long")
+        runs.add(rows, batch)
+        if batch % 4 == 3:
+            runs = table()  # a restart, which replays the batch
+            runs.add(rows, batch)
+        assert len(runs._runs(spark, None)) <= 4
+    want = [(0, 9), (1, 10), (2, 8)] + [(100 + b, 0) for b in range(11)]
+    assert _rows(runs.rows(spark)) == sorted(want, key=repr)
+    assert _rows(runs.rows(spark, before=9, among=spark.createDataFrame([(0,), (0,)], "k long"))) == [(0, 6)]
