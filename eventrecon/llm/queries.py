@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventrecon.llm.archives import read_archives, write_archives
+from eventrecon.llm.collocations import collocations
 from eventrecon.llm.contamination import find_leaks
 from eventrecon.llm.mixing import mix_sources
 from eventrecon.llm.near_duplicates import near_duplicates
@@ -15,6 +16,7 @@ from eventrecon.llm.repeated_lines import index_lines
 from eventrecon.llm.repeated_passages import without_repeated_passages
 from eventrecon.llm.secret_scan import find_secrets
 from eventrecon.llm.tables import documents, read_table
+from eventrecon.llm.token_counts import count_tokens
 from eventrecon.llm.toxicity import score_toxicity
 
 
@@ -77,3 +79,14 @@ def repeated_passage_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words dropped from each document because an earlier one holds the same 50 in a row, and a digest of the rest."""
     kept = without_repeated_passages(documents(spark, tables_dir).select("doc_id", "text"), length=50)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str, limit: int = 4096) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds a context of ``limit`` tokens."""
+    counted = count_tokens(documents(spark, tables_dir).select("doc_id", "text"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of two to four words in each language of the documents."""
+    return collocations(documents(spark, tables_dir))

@@ -66,10 +66,13 @@ class Block:
         self.first, self.data, self.bounds = first, data, bounds
         self.n = len(bounds) - 1
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start and end byte of each word, and the first word of each text (``n + 1`` bounds)."""
+    def words(self, separators: np.ndarray = IS_SEPARATOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and end byte of each word, and the first word of each text (``n + 1`` bounds).
+
+        ``separators`` says for each byte whether it separates words; only ASCII characters can.
+        """
         inside = np.zeros(len(self.data) + 2, bool)
-        inside[1:-1] = ~IS_SEPARATOR[self.data]
+        inside[1:-1] = ~separators[self.data]
         begins = inside[1:-1] & ~inside[:-2]
         ends = inside[1:-1] & ~inside[2:]
         # A text's first byte begins a word and its last byte ends one, even where texts touch.
