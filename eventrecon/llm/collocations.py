@@ -78,15 +78,19 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences of each pair of words in a block, with its left word."""
     for batch in batches:
         tongues = batch.column("tongue").to_numpy()
         for block in blocks(batch.column("text")):
-            keys, counts = np.unique(Spoken(block, tongues).pairs()[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
+            spoken = Spoken(block, tongues)
+            left, keys = spoken.pairs()
+            keys, one, counts = np.unique(keys, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(spoken.keys[left[one]].view(np.int64)),
+                                              pa.array(counts)], ["key", "left", "n"])
 
 
 def _pair_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every pair of words with its place and its left word."""
+    """Every pair of words with its place."""
     for batch in batches:
         tongues, rows = batch.column("tongue").to_numpy(), batch.column("row").to_numpy()
         for block in blocks(batch.column("text")):
@@ -94,7 +98,7 @@ def _pair_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             left, keys = spoken.pairs()
             yield pa.RecordBatch.from_arrays(
                 [pa.array(rows[block.first + spoken.text[left]]), pa.array(spoken.at[left].astype(np.int64)),
-                 pa.array(keys.view(np.int64)), pa.array(spoken.keys[left].view(np.int64))], ["row", "at", "key", "word"])
+                 pa.array(keys.view(np.int64))], ["row", "at", "key"])
 
 
 def _longer(places: DataFrame) -> DataFrame:
@@ -128,13 +132,12 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFra
     known = words.where(F.col("n") >= least).select(
         "key", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), F.array("n").alias("heads"), F.array("n").alias("tails"))
     frequent = F.col("n") >= least
-    pairs = saved(texts.mapInArrow(_pair_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(frequent),
-                  "phrase-pairs")
+    pairs = saved(texts.mapInArrow(_pair_counts, "key long, left long, n long").groupBy("key")
+                  .agg(F.min("left").alias("left"), F.sum("n").alias("n")).where(frequent), "phrase-pairs")
     numbered = texts.withColumn("row", F.monotonically_increasing_id())
-    places = saved(numbered.mapInArrow(_pair_places, "row long, at long, key long, word long")
+    places = saved(numbered.mapInArrow(_pair_places, "row long, at long, key long")
                    .join(pairs.select("key"), "key", "left_semi"), "phrase-places-2")
-    parts = places.groupBy("key").agg(F.min("word").alias("left")).withColumn("right", _right_word("key", "left"))
-    found = [saved(_described(pairs.join(parts, "key"), known), "phrases-2")]
+    found = [saved(_described(pairs.withColumn("right", _right_word("key", "left")), known), "phrases-2")]
     for length in range(3, longest + 1):
         joined = saved(_longer(places), f"phrase-joins-{length}")
         groups = saved(joined.groupBy("left", "right").agg(F.sum(F.lit(1)).cast("long").alias("n")).where(frequent)
