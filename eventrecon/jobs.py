@@ -23,6 +23,7 @@ from eventrecon.operators import logs as L
 from eventrecon.operators import matching as M
 from eventrecon.operators import quality as Q
 from eventrecon.operators import warehouse as W
+from eventrecon.plans import day_ranges as DR
 from eventrecon.plans import exports as EX
 from eventrecon.plans import incremental as INC
 from eventrecon.plans import many_windows as MW
@@ -394,6 +395,15 @@ def sliding_window_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("as_of", "source", "lost_accounts")
 
 
+def losses_by_date_range(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Logged and lost accounts per node for every range of days of February 2026, for a dashboard with free periods."""
+    out_dir = out_dir or new_output_dir(spark, "losses_by_date_range")
+    t = Tables(spark, tables_dir)
+    streams = L.resolve_streams(t.log_streams, STREAM_TITLE)
+    return DR.losses_by_date_range(t.log_messages, t.warehouse_events, streams, MAIN_RUN.phrase, MAIN_RUN.event,
+                                   dt.date(2026, 2, 1), dt.date(2026, 3, 1), out_dir)
+
+
 def lookback_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     streams = L.resolve_streams(t.log_streams, STREAM_TITLE)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventrecon.operators import logs as L
 from eventrecon.operators import windows as WN
+from eventrecon.operators.intervals import join_intervals
 
 
 def _window_rows(logs: DataFrame, streams, phrase: str, key: str) -> DataFrame:
@@ -57,23 +58,21 @@ def lookback_sensitivity(spark: SparkSession, logs: DataFrame, warehouse: DataFr
 def scheduled_run_windows(logs: DataFrame, runs: DataFrame, key: str = "payment_account_id") -> DataFrame:
     """Log rows tagged with every scheduled run whose window holds them.
 
-    Runs are joined on their stream ids (an equi join the catalogue-sized run
-    table makes a broadcast hash join), then time and phrase are checked per
-    run.  The span of all runs and their streams narrow the log scan.  Runs with ``max_rows`` keep only their newest rows.
+    Rows and runs are joined on stream and day, then the exact bounds and the
+    phrase are checked, so a row never meets the runs of other days.  The span of all runs and their streams
+    narrow the log scan.  Runs with ``max_rows`` keep only their newest rows.
     """
-    run_streams = runs.select(
-        "run_id", F.explode("stream_ids").alias("stream_id"), "as_of", "hours", "phrase", "max_rows"
-    )
     start = F.col("as_of") - F.make_dt_interval(hours=F.col("hours"))
+    run_streams = runs.select("run_id", F.explode(F.array_distinct("stream_ids")).alias("stream_id"),
+                              start.alias("window_start"), "as_of", "phrase", "max_rows")
     first, last = runs.agg(F.min(start), F.max("as_of")).first()
     ids = [r.stream_id for r in run_streams.select("stream_id").distinct().limit(L.MAX_INLINE_STREAMS + 1).collect()]
     logs = logs.where(F.col("timestamp").between(F.lit(first), F.lit(last)))
     if len(ids) <= L.MAX_INLINE_STREAMS:
         logs = logs.where(F.col("stream_id").isin(ids))
-    rows = logs.select("stream_id", "timestamp", "source", "message").join(run_streams, "stream_id")
-    rows = rows.where(
-        F.col("timestamp").between(start, F.col("as_of")) & F.col("message").contains(F.col("phrase"))
-    )
+    rows = join_intervals(logs.select("stream_id", "timestamp", "source", "message"), run_streams, "timestamp",
+                          "window_start", "as_of", dt.timedelta(days=1), on=["stream_id"], end_included=True)
+    rows = rows.where(F.col("message").contains(F.col("phrase")))
     rows = WN.cap_per_window(rows, ["run_id"], "max_rows")
     return L.with_key(rows.select("run_id", "timestamp", "source", "message"), key).drop("message")
 

@@ -693,6 +693,29 @@ SELECT "date", {_utc("datetime")} AS datetime, event, user_id, unified_id, devic
 FROM broken LEFT JOIN found USING (n)
 """
 
+LOSSES_BY_DATE_RANGE = f"""
+WITH {_INSTALLS},
+days AS (SELECT CAST(unnest(range(DATE '2026-02-01', DATE '2026-03-02', INTERVAL 1 DAY)) AS DATE) AS d),
+ranges AS (SELECT a.d AS first_day, b.d AS last_day FROM days a JOIN days b ON a.d <= b.d),
+w AS (
+    SELECT first_day, last_day, {_utc('"timestamp"')} AS ts, source, payment_account_id AS k
+    FROM ranges JOIN (SELECT DISTINCT "timestamp", source, payment_account_id FROM installs)
+      ON {_utc('"timestamp"')} BETWEEN first_day AND last_day + INTERVAL 1 DAY
+),
+bounds AS (SELECT first_day, last_day, min(ts) AS bound FROM w GROUP BY ALL),
+pairs AS (SELECT DISTINCT first_day, last_day, source, k FROM w WHERE source IS NOT NULL),
+delivered AS (
+    SELECT payment_account_id AS a, "date", max({_utc("datetime")}) AS latest FROM warehouse_events
+    WHERE event = 'install_create' AND payment_account_id > 0 GROUP BY ALL
+),
+marked AS (
+    SELECT p.*, EXISTS (SELECT 1 FROM delivered WHERE a = k AND "date" >= first_day AND latest >= bound) AS arrived
+    FROM pairs p JOIN bounds USING (first_day, last_day)
+)
+SELECT first_day, last_day, source, count(k) AS logged_accounts, count(CASE WHEN NOT arrived THEN k END) AS lost_accounts
+FROM marked GROUP BY ALL
+"""
+
 # Report name -> reference SQL.
 BY_REPORT = {
     "select_log_window": SELECT_LOG_WINDOW,
@@ -755,6 +778,7 @@ BY_REPORT = {
     "reconcile_scheduled_runs": RECONCILE_SCHEDULED_RUNS,
     "lost_account_ledger": LOST_ACCOUNT_LEDGER,
     "delivered_accounts_upsert": DELIVERED_ACCOUNTS_UPSERT,
+    "losses_by_date_range": LOSSES_BY_DATE_RANGE,
     "backfill_lost_installs": BACKFILL_LOST_INSTALLS,
     "recover_warehouse_accounts": RECOVER_WAREHOUSE_ACCOUNTS,
     "stream_undelivered_installs": STREAM_UNDELIVERED_INSTALLS,
