@@ -181,6 +181,10 @@ def _pages(source) -> Iterator[pd.DataFrame]:
         yield _frame(rows)
 
 
+# Beyond this many archives, a task reads several.
+MOST_TASKS = 10_000
+
+
 def _frame(rows: list[dict]) -> pd.DataFrame:
     frame = pd.DataFrame(rows)
     for name in ("page_id", "refers_to"):
@@ -191,7 +195,12 @@ def _frame(rows: list[dict]) -> pd.DataFrame:
 
 
 def read_archives(folder: str, manifest: DataFrame) -> DataFrame:
-    """One row per record of the manifest's files, each payload checked against its digest."""
-    return manifest.select("path").repartition(F.col("path")).mapInPandas(
+    """One row per record of the manifest's files, each payload checked against its digest.
+
+    The paths are few and short, so they are dealt over a stated number of tasks; left to
+    adaptive execution, one task would read all files.
+    """
+    tasks = min(max(1, manifest.count()), MOST_TASKS)
+    return manifest.select("path").repartition(tasks).mapInPandas(
         _reader(folder), "page_id long, url string, payload_bytes long, payload_digest string, "
                          "record_type string, refers_to long, payload binary")

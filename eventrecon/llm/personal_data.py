@@ -42,6 +42,7 @@ OTHER_WORDS = r"(?i)\b(?:version|release|order|isbn|issn|page|figure|section|cha
 KNOWN_DOMAINS = r"(?i)[.\])\x20](?:com|org|net|edu|gov|info|de|fr|es|it|nl|uk|eu|io)$"
 IBAN_COUNTRIES = r"^(?:AD|AT|BE|BG|CH|CY|CZ|DE|DK|EE|ES|FI|FR|GB|GR|HR|HU|IE|IT|LI|LT|LU|LV|MC|MT|NL|NO|PL|PT|RO|SE|SI|SK)"
 EM_ROUNDS = 50
+BLOCK = 256
 
 
 def _digits(hit: Column) -> Column:
@@ -88,8 +89,22 @@ def _matches(text: Column, pattern: str, kind: str) -> Column:
                        F.substring(x["gap"], -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"))
         return F.struct(end.alias("at"), F.concat(state["rows"], F.array(row)).alias("rows"))
 
-    found = F.aggregate(F.filter(both, lambda x: x["hit"].isNotNull()),
-                        F.struct(F.lit(0).alias("at"), none.alias("rows")), step, lambda state: state["rows"])
+    def length(x: Column) -> Column:
+        return F.length(x["gap"]) + F.length(x["hit"])
+
+    def placed(parts: Column) -> Column:
+        sizes = F.transform(parts, lambda part: F.aggregate(part, F.lit(0), lambda total, x: total + length(x)))
+        begins = F.aggregate(sizes, F.array(F.lit(0)), lambda at, n: F.concat(at, F.array(F.element_at(at, -1) + n)))
+        return F.flatten(F.zip_with(parts, F.slice(begins, 1, F.size(parts)), lambda part, begin: F.aggregate(
+            part, F.struct(begin.alias("at"), none.alias("rows")), step, lambda state: state["rows"])))
+
+    # Appending copies an array, so positions are summed up within blocks of matches, and then over the blocks.
+    def in_blocks(hits: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor(F.size(hits) / BLOCK).cast("int")), lambda i: F.slice(hits, i * BLOCK + 1, BLOCK))
+
+    # A lambda's argument is computed once, however often its body names it.
+    found = F.transform(F.array(F.filter(both, lambda x: x["hit"].isNotNull())), in_blocks)
+    found = F.transform(found, placed)[0]
     return F.when(text.rlike(pattern), F.filter(found, lambda x: _valid(kind, x["hit"]))).otherwise(none)
 
 

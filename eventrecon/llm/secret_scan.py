@@ -58,10 +58,14 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 def random_spans(text: str, taken: list[tuple[int, int, int]], tokens: tiktoken.Encoding,
                  most: float) -> list[tuple[int, int, int]]:
     """Spans outside ``taken`` with at most ``most`` characters per token."""
-    found = []
+    found, reach, others = [], 0, iter(sorted(taken))
+    following = next(others, None)
     for m in CANDIDATE.finditer(text):
+        # Candidates and taken spans are both walked in order; ``reach`` is where those begun so far end.
+        while following and following[0] < m.end():
+            reach, following = max(reach, following[2]), next(others, None)
         if (not KNOWN.fullmatch(m[0])
-                and not any(s < m.end() and m.start() < e for s, _, e in taken)
+                and reach <= m.start()
                 and len(m[0]) <= most * len(tokens.encode_ordinary(m[0]))):
             found.append((m.start(), 3, m.end()))
     return found
