@@ -25,6 +25,7 @@ from eventrecon.operators import quality as Q
 from eventrecon.operators import warehouse as W
 from eventrecon.plans import day_ranges as DR
 from eventrecon.plans import exports as EX
+from eventrecon.plans import hourly_summaries as HS
 from eventrecon.plans import incremental as INC
 from eventrecon.plans import many_windows as MW
 from eventrecon.plans import repair as R
@@ -591,6 +592,14 @@ def reconcile_scheduled_runs(spark: SparkSession, tables_dir: str, out_dir: str
     return spark.read.schema(out.schema).parquet(out_dir).select("run_id", "source", "lost_accounts")
 
 
+def losses_from_hourly_summaries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Summarises log and warehouse by hour, then estimates every scheduled run's losses from the summaries."""
+    out_dir = out_dir or new_output_dir(spark, "losses_from_hourly_summaries")
+    t = Tables(spark, tables_dir)
+    HS.add_hours(t.log_messages, t.warehouse_events, MAIN_RUN.phrase, MAIN_RUN.event, out_dir)
+    return HS.estimated_losses(spark, t.check_runs, out_dir)
+
+
 def reconcile_daily_partitions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily loss partitions for February 2026, resumable from ``out_dir``."""
     out_dir = out_dir or new_output_dir(spark, "reconcile_daily_partitions")
