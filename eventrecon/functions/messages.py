@@ -67,14 +67,6 @@ def typed_key(raw: Column | str, key_type: str = "bigint") -> Column:
     return F.when(raw.rlike(_INTEGER_TEXT), raw.try_cast(key_type))
 
 
-def strict_typed_key(raw: Column | str, key_type: str = "bigint") -> Column:
-    """As :func:`typed_key`, but text that is neither missing nor an integer raises."""
-    raw = _col(raw)
-    typed = typed_key(raw, key_type)
-    bad = raw.isNotNull() & ~raw.isin(*NA_WORDS) & typed.isNull()
-    return F.when(bad, F.raise_error(F.concat(F.lit("not an integer key: "), raw))).otherwise(typed)
-
-
 def key_class(raw: Column | str) -> Column:
     """Quality class of a raw key token: absent, na, not_integer, non_positive or valid."""
     raw = _col(raw)

@@ -7,7 +7,7 @@ that skew the join.  All are single-pass aggregations with map-side combine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventrecon.functions.messages import field_value, key_class
@@ -102,23 +102,32 @@ def log_gap_detection(logs: DataFrame, minutes: float = 15.0) -> DataFrame:
 
 
 def message_key_inventory(logs: DataFrame) -> DataFrame:
-    """Every ``key=`` found in messages: rows, occurrences, repeats and empty values."""
-    sep = r"(?U)[\s\x1c-\x1f]+"
-    tokens = logs.select(F.monotonically_increasing_id().alias("_row"), F.split("message", sep).alias("_t"))
-    pairs = tokens.select("_row", F.explode("_t").alias("_tok")).where(F.col("_tok").contains("="))
-    pairs = pairs.select(
-        "_row",
-        F.substring_index("_tok", "=", 1).alias("key"),
-        (F.length("_tok") == F.length(F.substring_index("_tok", "=", 1)) + 1).alias("_empty"),
-    )
-    per_row = pairs.groupBy("key", "_row").agg(
-        F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("_empty"), 1)).alias("_e")
-    )
-    return per_row.groupBy("key").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("_n").alias("occurrences"),
-        F.count(F.when(F.col("_n") > 1, 1)).alias("repeated_rows"),
-        F.sum("_e").alias("empty_values"),
+    """Every ``key=`` found in messages: rows, occurrences, repeats and empty values.
+
+    A row's tokens are sorted by key, so its first and second token of each key
+    show from their neighbours.  The counts then add up by key alone, and the
+    shuffle carries one row per key and task.
+    """
+    tokens = F.filter(F.split("message", r"(?U)[\s\x1c-\x1f]+"), lambda t: t.contains("="))
+    keyed = F.array_sort(F.transform(tokens, lambda t: F.struct(
+        F.substring_index(t, "=", 1).alias("key"), F.length(t).alias("length"))))
+
+    def marked(s: Column) -> Column:
+        def one(x: Column, i: Column) -> Column:
+            def same(back: int) -> Column:
+                return F.coalesce(F.get(s, i - back)["key"] == x["key"], F.lit(False))
+
+            empty = x["length"] == F.length(x["key"]) + 1
+            return F.struct(x["key"].alias("key"), empty.alias("empty"), (~same(1)).alias("first"), (same(1) & ~same(2)).alias("second"))
+
+        return F.transform(s, one)
+
+    # The sorted tokens are a lambda's argument, so they are computed once per row.
+    return logs.select(F.inline(F.transform(F.array(keyed), marked)[0])).groupBy("key").agg(
+        F.count_if("first").alias("rows"),
+        F.count(F.lit(1)).alias("occurrences"),
+        F.count_if("second").alias("repeated_rows"),
+        F.count_if("empty").alias("empty_values"),
     )
 
 

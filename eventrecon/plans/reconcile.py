@@ -123,7 +123,3 @@ class Reconciliation:
         if self.params.node is not None:
             out["status_counts"] = self.status_counts()
         return out
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))

@@ -197,16 +197,3 @@ def scan_log_search(spark: SparkSession, transport, streams, phrase: str, start:
         .option("max_offset", str(max_offset))
         .load()
     )
-
-
-def typed_search_rows(scan: DataFrame) -> DataFrame:
-    """Log rows of a search scan with the time typed (null when it does not parse)."""
-    return scan.select(iso_to_utc("timestamp").alias("timestamp"), "source", "message")
-
-
-def slice_summary(scan: DataFrame) -> DataFrame:
-    """The slices a scan finally read, after refinement: pages and records of each."""
-    return scan.groupBy("slice_start", "slice_end").agg(
-        F.count_distinct("page_offset").cast("int").alias("pages"),
-        F.count("record_no").alias("records"),
-    )

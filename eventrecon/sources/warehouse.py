@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # The delivered-events query, with named parameters instead of text templating.
 DELIVERED_EVENTS_SQL = (
-    "SELECT datetime, payment_account_id FROM warehouse_events "
+    "SELECT datetime, payment_account_id FROM {warehouse_events} "
     "WHERE date >= :last_date AND event = :event AND payment_account_id > 0"
 )
 
@@ -41,14 +41,13 @@ def jdbc_scan(spark: SparkSession, url: str, query: str, partition_column: str,
 
 
 def lake_query(spark: SparkSession, sql: str, tables: dict[str, DataFrame], args: dict | None = None) -> DataFrame:
-    """Run a parameterised SQL query over lake tables registered under the given names.
+    """Run a parameterised SQL query over lake tables, which it names in braces (``{warehouse_events}``).
 
     Parameters are bound by name (``:last_date``), never pasted into the text,
-    and Catalyst pushes the query's predicates into the table scans.
+    and Catalyst pushes the query's predicates into the table scans.  The
+    session's own views stay as they are.
     """
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql, args=args or {})
+    return spark.sql(sql, args=args or {}, **tables)
 
 
 def delivered_events_query(spark: SparkSession, warehouse: DataFrame, last_date: dt.date, event: str) -> DataFrame:
