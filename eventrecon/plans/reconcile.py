@@ -20,7 +20,6 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from eventrecon.config import ReconcileParams
 from eventrecon.operators import logs as L

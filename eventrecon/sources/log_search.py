@@ -28,9 +28,7 @@ import sys
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from eventrecon.functions.times import iso_to_utc
 
 # Code of this module that runs in tasks is shipped to the executors by value,
 # so executors need PySpark only, not this package.
