@@ -78,3 +78,15 @@ def key_class(raw: Column | str) -> Column:
         .when(typed <= 0, F.lit("non_positive"))
         .otherwise(F.lit("valid"))
     )
+
+
+def message_pattern(message: Column | str) -> Column:
+    """The first line of a message without its values.
+
+    A token with ``=`` keeps its key and the ``=``, any other with a digit becomes
+    ``#``; tokens are joined by single spaces.  ``rt=5  try 3`` gives ``rt= try #``.
+    """
+    line = F.regexp_extract(_col(message), r"^[^\n\r]*", 0)
+    tokens = F.filter(F.split(line, rf"(?U)[{_SEP}]+"), lambda x: x != "")
+    key = lambda x: F.concat(F.substring_index(x, "=", 1), F.lit("="))
+    return F.array_join(F.transform(tokens, lambda x: F.when(x.contains("="), key(x)).when(x.rlike("[0-9]"), "#").otherwise(x)), " ")

@@ -23,6 +23,7 @@ from eventrecon.operators import logs as L
 from eventrecon.operators import matching as M
 from eventrecon.operators import quality as Q
 from eventrecon.operators import warehouse as W
+from eventrecon.plans import causes as C
 from eventrecon.plans import day_ranges as DR
 from eventrecon.plans import exports as EX
 from eventrecon.plans import hourly_summaries as HS
@@ -583,6 +584,48 @@ def recover_warehouse_accounts(spark: SparkSession, tables_dir: str, out_dir: st
     return found.select("date", "datetime", "event", "user_id", "unified_id", "device_id", "candidates", MAIN_RUN.key)
 
 
+def repair_warehouse_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The warehouse table with each event once and in the partition of its own day."""
+    out_dir = out_dir or new_output_dir(spark, "repair_warehouse_events")
+    return R.repair_events(Tables(spark, tables_dir).warehouse_events, out_dir)
+
+
+def _install_tables(spark: SparkSession, tables_dir: str) -> tuple:
+    """Log, warehouse and what selects install checks in the one and installs in the other."""
+    t = Tables(spark, tables_dir)
+    return t.log_messages, t.warehouse_events, L.resolve_streams(t.log_streams, STREAM_TITLE), MAIN_RUN.phrase, MAIN_RUN.event
+
+
+def pair_installs_with_deliveries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every logged install with a delivery of its own, which shows losses that other installs of the account hide."""
+    out_dir = out_dir or new_output_dir(spark, "pair_installs_with_deliveries")
+    return R.pair_installs(*_install_tables(spark, tables_dir), out_dir)
+
+
+def resolve_identities(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ids of log and warehouse grouped into identities, to find those whose installs never arrived under any id."""
+    out_dir = out_dir or new_output_dir(spark, "resolve_identities")
+    return R.install_identities(*_install_tables(spark, tables_dir), out_dir)
+
+
+def log_patterns_by_loss(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Patterns of log messages, with the share of installs lost where and when they appear."""
+    out_dir = out_dir or new_output_dir(spark, "log_patterns_by_loss")
+    return C.patterns_by_loss(*_install_tables(spark, tables_dir), out_dir)
+
+
+def explain_losses(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Missing rows of the main run per node and cause."""
+    out_dir = out_dir or new_output_dir(spark, "explain_losses")
+    return C.explain_losses(_run(spark, tables_dir)[1], out_dir)
+
+
+def reconcile_by_device_id(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Devices per node whose installs never arrived under any account."""
+    out_dir = out_dir or new_output_dir(spark, "reconcile_by_device_id")
+    return C.losses_by_device(_run(spark, tables_dir)[1], out_dir)
+
+
 def reconcile_scheduled_runs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Loss report of every scheduled run, written partitioned by run id."""
     out_dir = out_dir or new_output_dir(spark, "reconcile_scheduled_runs")

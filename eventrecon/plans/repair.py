@@ -2,7 +2,8 @@
 
 :func:`backfill_lost_installs` turns logged installs that never arrived into
 warehouse rows; :func:`recover_accounts` finds the account of warehouse rows
-that were stored without one, since such installs count as lost too.
+that were stored without one, since such installs count as lost too;
+:func:`repair_events` removes copies and puts rows into the partition of their own day.
 """
 
 from __future__ import annotations
@@ -14,8 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventrecon.functions.messages import field_value, na_to_null, typed_key
+from eventrecon.operators import identities as ID
 from eventrecon.operators import logs as L
 from eventrecon.operators import matching as M
+from eventrecon.operators import pairing as P
+from eventrecon.sources.tables import stored
 
 
 def _staged(df: DataFrame, path: str) -> DataFrame:
@@ -133,3 +137,72 @@ def recover_accounts(warehouse: DataFrame, out_dir: str, key: str = "payment_acc
     filled = found.withColumn(key, F.coalesce("_found", key)).select(warehouse.columns)
     warehouse.where(valid).unionByName(filled).write.mode("overwrite").parquet(f"{out_dir}/warehouse")
     return found.withColumn(key, F.col("_found")).select(*warehouse.columns, "candidates")
+
+
+# --- copies and misplaced rows --------------------------------------------------
+
+def repair_events(warehouse: DataFrame, out_dir: str) -> DataFrame:
+    """The warehouse table with each event once, under the UTC date of its ``datetime``.
+
+    Rows that differ at most in ``date`` and ``inserted_at`` are one event; the
+    earliest ``inserted_at`` stays.  The table is written to ``out_dir/warehouse``, a new
+    folder, partitioned by date.  The rows of a date are spread over as many files
+    as their size asks for.  Run on its own result, the job changes nothing.
+    """
+    same = [c for c in warehouse.columns if c not in ("date", "inserted_at")]
+    once = warehouse.groupBy(*same).agg(F.min("inserted_at").alias("inserted_at")).withColumn("date", F.to_date("datetime"))
+    once = once.select(warehouse.columns)
+    path = f"{out_dir}/warehouse"
+    once.hint("rebalance", F.col("date")).write.partitionBy("date").parquet(path)
+    return warehouse.sparkSession.read.schema(once.schema).parquet(path).select(warehouse.columns)
+
+
+# --- installs and deliveries one to one -----------------------------------------
+
+def pair_installs(logs: DataFrame, warehouse: DataFrame, streams, phrase: str, event: str, out_dir: str,
+                  key: str = "payment_account_id") -> DataFrame:
+    """Each logged install with the delivery that is its own, if there is one.
+
+    Writes installs and lost installs per node to ``out_dir/nodes``; the rules are
+    those of :func:`eventrecon.operators.pairing.pair_with_deliveries`.
+    """
+    installs = L.with_key(L.filter_phrase(L.filter_streams(logs, streams), phrase), key)
+    deliveries = warehouse.where(F.col("event") == F.lit(event))
+    paired = stored(P.pair_with_deliveries(installs, deliveries, f"{out_dir}/steps", key), f"{out_dir}/installs")
+    paired.groupBy("source").agg(F.count(F.lit(1)).alias("installs"), F.count_if(F.col("delivered_at").isNull()).alias("lost_installs")
+                                 ).write.parquet(f"{out_dir}/nodes")
+    return paired
+
+
+# --- identities -----------------------------------------------------------------
+
+ID_TYPES = {"payment_account_id": "account", "user_id": "user", "unified_id": "unified", "device_id": "device"}
+
+
+def _typed_ids(df: DataFrame) -> Column:
+    """The valid ids of a row as ``type:id``; numbers below 1 and words for missing text are none."""
+    def valid(c: str) -> Column:
+        return na_to_null(c) if isinstance(df.schema[c].dataType, T.StringType) else F.when(F.col(c) > 0, F.col(c)).cast("string")
+
+    return F.array_compact(F.array(*[F.concat(F.lit(f"{name}:"), valid(c)) for c, name in ID_TYPES.items()]))
+
+
+def install_identities(logs: DataFrame, warehouse: DataFrame, streams, phrase: str, event: str, out_dir: str) -> DataFrame:
+    """``(id_type, id, identity, logged, delivered)`` for every valid id of logged installs and warehouse rows.
+
+    An install that arrived under another id is not lost: ``delivered`` is true for
+    all ids of an identity if one of its rows is an ``event`` in the warehouse, and
+    ``logged`` if one is a logged install.  Identities that were logged on a node but never
+    delivered are written to ``out_dir/undelivered``.
+    """
+    installs = logged_installs(logs, streams, phrase)
+    no, yes = F.lit(False), F.lit(True)
+    records = installs.select(_typed_ids(installs).alias("ids"), "source", yes.alias("logged"), no.alias("delivered")).unionByName(
+        warehouse.select(_typed_ids(warehouse).alias("ids"), F.lit(None).cast("string").alias("source"), no.alias("logged"),
+                         (F.col("event") == F.lit(event)).alias("delivered")))
+    records = stored(records.where(F.size("ids") > 0).distinct(), f"{out_dir}/records")
+    found = stored(ID.resolve_identities(records.drop("source"), f"{out_dir}/steps"), f"{out_dir}/ids")
+    nodes = records.where("logged").select("source", F.col("ids")[0].alias("id")).distinct()
+    nodes.join(found.where("not delivered"), "id").select("source", "identity").distinct().write.parquet(f"{out_dir}/undelivered")
+    parts = F.split("id", ":", 2)
+    return found.select(parts[0].alias("id_type"), parts[1].alias("id"), "identity", "logged", "delivered")

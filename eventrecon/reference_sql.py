@@ -716,6 +716,75 @@ SELECT first_day, last_day, source, count(k) AS logged_accounts, count(CASE WHEN
 FROM marked GROUP BY ALL
 """
 
+REPAIR_WAREHOUSE_EVENTS = f"""
+SELECT CAST({_utc("datetime")} AS DATE) AS "date", {_utc("datetime")} AS datetime, event, payment_account_id, user_id,
+       unified_id, device_id, platform, app_version, {_utc("min(w.inserted_at)")} AS inserted_at
+FROM warehouse_events w
+GROUP BY w.datetime, event, payment_account_id, user_id, unified_id, device_id, platform, app_version
+"""
+
+_ARRIVED_DEVICES = """
+arrived_devices AS (
+    SELECT device_id FROM warehouse_events
+    WHERE "date" >= DATE '2026-02-13' AND event = 'install_create' AND device_id IS NOT NULL
+      AND datetime >= (SELECT min("timestamp") FROM w)
+)"""
+
+RECONCILE_BY_DEVICE_ID = f"""
+WITH {_W}, {_ARRIVED_DEVICES},
+devices AS (SELECT source, {_DEVICE} AS device FROM w)
+SELECT source, count(DISTINCT device) AS lost_devices
+FROM devices
+WHERE source IS NOT NULL AND (device IS NULL OR device NOT IN (SELECT device_id FROM arrived_devices))
+GROUP BY source
+"""
+
+EXPLAIN_LOSSES = f"""
+WITH {_W}, {_ARRIVED_DEVICES},
+explained AS (
+    SELECT source, k, CASE
+        WHEN k > 0 AND k IN (SELECT payment_account_id FROM warehouse_events
+                             WHERE event = 'install_create' AND payment_account_id IS NOT NULL) THEN 'delivered_outside_bounds'
+        WHEN {_DEVICE} IN (SELECT device_id FROM arrived_devices) THEN 'delivered_by_device'
+        WHEN k > 0 THEN 'never_delivered'
+        ELSE 'unreadable_account' END AS cause
+    FROM m
+)
+SELECT source, cause, count(*) AS missing_rows, count(DISTINCT k) AS accounts FROM explained GROUP BY source, cause
+"""
+
+LOG_PATTERNS_BY_LOSS = f"""
+WITH {_INSTALLS},
+tokens AS (
+    SELECT message_id, source, date_trunc('hour', {_utc('"timestamp"')}) AS hour,
+           list_filter(string_split_regex(regexp_extract(message, '^[^\\n\\r]*'), '[{_SEP}]+'), lambda x: x <> '') AS words
+    FROM log_messages WHERE source IS NOT NULL
+),
+seen AS (
+    SELECT message_id, source, hour, array_to_string(list_transform(words, lambda x: CASE
+        WHEN contains(x, '=') THEN split_part(x, '=', 1) || '=' WHEN regexp_matches(x, '[0-9]') THEN '#' ELSE x END), ' ') AS pattern
+    FROM tokens
+),
+checked AS (
+    SELECT DISTINCT message_id, "timestamp", source, payment_account_id, EXISTS (
+        SELECT 1 FROM warehouse_events w
+        WHERE w.event = 'install_create' AND w.payment_account_id = i.payment_account_id
+          AND w.datetime BETWEEN i."timestamp" - INTERVAL 24 HOUR AND i."timestamp" + INTERVAL 24 HOUR) AS delivered
+    FROM installs i WHERE payment_account_id > 0 AND source IS NOT NULL
+),
+node_hours AS (
+    SELECT source, date_trunc('hour', {_utc('"timestamp"')}) AS hour, count(*) AS installs, count_if(NOT delivered) AS lost
+    FROM checked GROUP BY ALL
+),
+totals AS (
+    SELECT pattern, count(*) AS node_hours, CAST(coalesce(sum(installs), 0) AS BIGINT) AS installs,
+           CAST(coalesce(sum(lost), 0) AS BIGINT) AS lost_installs
+    FROM (SELECT DISTINCT pattern, source, hour FROM seen) LEFT JOIN node_hours USING (source, hour) GROUP BY pattern
+)
+SELECT pattern, messages, node_hours, installs, lost_installs, CASE WHEN installs > 0 THEN lost_installs / installs END AS loss_rate
+FROM totals JOIN (SELECT pattern, count(DISTINCT message_id) AS messages FROM seen GROUP BY pattern) USING (pattern)
+"""
+
 # Report name -> reference SQL.
 BY_REPORT = {
     "select_log_window": SELECT_LOG_WINDOW,
@@ -782,4 +851,8 @@ BY_REPORT = {
     "backfill_lost_installs": BACKFILL_LOST_INSTALLS,
     "recover_warehouse_accounts": RECOVER_WAREHOUSE_ACCOUNTS,
     "stream_undelivered_installs": STREAM_UNDELIVERED_INSTALLS,
+    "repair_warehouse_events": REPAIR_WAREHOUSE_EVENTS,
+    "reconcile_by_device_id": RECONCILE_BY_DEVICE_ID,
+    "explain_losses": EXPLAIN_LOSSES,
+    "log_patterns_by_loss": LOG_PATTERNS_BY_LOSS,
 }

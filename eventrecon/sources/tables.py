@@ -47,3 +47,12 @@ class Tables:
     @property
     def check_runs(self) -> DataFrame:
         return self.read("check_runs")
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to a folder that must not exist yet, and read it back.
+
+    Later steps then neither repeat its work nor depend on its executors.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

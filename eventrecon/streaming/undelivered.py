@@ -43,7 +43,7 @@ def _alerts(out_dir: str, key: str) -> RunTable:
                     f"message_id string, timestamp timestamp, source string, `{key}` bigint, withdrawn boolean", merge)
 
 
-def _delivered(installs: DataFrame, deliveries: DataFrame, within: dt.timedelta, key: str) -> DataFrame:
+def mark_withdrawn(installs: DataFrame, deliveries: DataFrame, within: dt.timedelta, key: str) -> DataFrame:
     """``installs`` with ``withdrawn``: whether one of the deliveries is near enough."""
     span = F.make_dt_interval(secs=F.lit(within.total_seconds()))
     def side(step: int, **known) -> Column:
@@ -89,9 +89,9 @@ def undelivered_installs_stream(logs: DataFrame, warehouse: DataFrame, out_dir:
             deliveries.add(new, batch_id)
             logged = batch.where("not delivery").select(*INSTALL, key).distinct()
             known = deliveries.rows(spark, batch_id + 1, among=logged.select(key))
-            opened = _delivered(logged, known, within, key).where("not withdrawn")
+            opened = mark_withdrawn(logged, known, within, key).where("not withdrawn")
             concerned = alerts.rows(spark, batch_id, among=new.select(key)).drop("withdrawn")
-            withdrawn = _delivered(concerned, new, within, key).where("withdrawn")
+            withdrawn = mark_withdrawn(concerned, new, within, key).where("withdrawn")
             write_batch(opened.unionByName(withdrawn), f"{out_dir}/alerts", batch_id)
         finally:
             batch.unpersist()
