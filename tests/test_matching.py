@@ -139,6 +139,12 @@ def test_replicate_generates_exact_copies(spark):
     assert counts == {1: 1, 2: 1, 3: 1, 4: 2500}
 
 
+def test_copies_of_one_row_are_made_by_many_tasks(spark):
+    df = spark.createDataFrame([(1, 100_000)], "id int, n int")
+    tasks = M.replicate(df, "n").groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(tasks) > 2 and sum(r["count"] for r in tasks) == 100_000
+
+
 def test_hot_key_is_reduced_before_the_join(spark):
     # One account with many rows on several nodes, as a load-test account would be.
     logs = spark.createDataFrame(
