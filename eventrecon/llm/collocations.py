@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventrecon.llm.key_filters import FILTER_BITS, key_filter, may_hold
 from eventrecon.llm.tables import saved
 from eventrecon.llm.tokens import LOWER, Block, blocks, mix, owner
 
@@ -29,6 +30,8 @@ ENDS_PIECE[list(b".,;:!?\x0a\x0b\x0c\x0d")] = True
 ENDS_WORD = ENDS_PIECE.copy()
 ENDS_WORD[list(b"\x20\x09")] = True
 SCALE = 2_000_000
+# The filter of frequent pairs has at least 8 bits for each, up to this size (32 MB); above that it lets more rare ones through.
+MAX_FILTER_BITS = 1 << 28
 
 
 class Spoken:
@@ -85,16 +88,22 @@ def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
 
 
-def _pair_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every pair of words with its place and its left word."""
-    for batch in batches:
-        tongues, rows = batch.column("tongue").to_numpy(), batch.column("row").to_numpy()
-        for block in blocks(batch.column("text")):
-            spoken = Spoken(block, tongues)
-            left, keys = spoken.pairs()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rows[block.first + spoken.text[left]]), pa.array(spoken.at[left].astype(np.int64)),
-                 pa.array(keys.view(np.int64)), pa.array(spoken.keys[left].view(np.int64))], ["row", "at", "key", "word"])
+def _pair_places(bits: np.ndarray):
+    """Every pair of words that the filter lets through, with its place and, once a block, its left word."""
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tongues, rows = batch.column("tongue").to_numpy(), batch.column("row").to_numpy()
+            for block in blocks(batch.column("text")):
+                spoken = Spoken(block, tongues)
+                left, keys = spoken.pairs()
+                known = may_hold(bits, keys)
+                left, keys = left[known], keys[known]
+                again = np.ones(len(keys), bool)
+                again[np.unique(keys, return_index=True)[1]] = False
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(rows[block.first + spoken.text[left]]), pa.array(spoken.at[left].astype(np.int64)),
+                     pa.array(keys.view(np.int64)), pa.array(spoken.keys[left].view(np.int64), mask=again)], ["row", "at", "key", "word"])
+    return of_batches
 
 
 def _longer(places: DataFrame) -> DataFrame:
@@ -131,7 +140,9 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFra
     pairs = saved(texts.mapInArrow(_pair_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(frequent),
                   "phrase-pairs")
     numbered = texts.withColumn("row", F.monotonically_increasing_id())
-    places = saved(numbered.mapInArrow(_pair_places, "row long, at long, key long, word long")
+    # Most places are of rare pairs; the filter keeps them from being shuffled to the join.
+    size = min(MAX_FILTER_BITS, max(FILTER_BITS, 1 << (8 * pairs.count()).bit_length()))
+    places = saved(numbered.mapInArrow(_pair_places(key_filter(pairs, size)), "row long, at long, key long, word long")
                    .join(pairs.select("key"), "key", "left_semi"), "phrase-places-2")
     parts = places.groupBy("key").agg(F.min("word").alias("left")).withColumn("right", _right_word("key", "left"))
     found = [saved(_described(pairs.join(parts, "key"), known), "phrases-2")]
@@ -141,8 +152,8 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFra
                        .withColumn("key", F.xxhash64("left", "right")), f"phrase-groups-{length}")
         found.append(saved(_described(groups, found[-1]), f"phrases-{length}"))
         if length < longest:
-            places = saved(joined.join(groups.select("left", "right", "key"), ["left", "right"]).select("row", "at", "key"),
-                           f"phrase-places-{length}")
+            places = saved(joined.select("row", "at", F.xxhash64("left", "right").alias("key"))
+                           .join(groups.select("key"), "key", "left_semi").select("row", "at", "key"), f"phrase-places-{length}")
     return totals, found
 
 

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventrecon.llm.key_filters import key_filter, may_hold
 from eventrecon.llm.tables import saved
 from eventrecon.llm.tokens import Block, blocks, list_array, owner
 
@@ -42,8 +43,6 @@ LABELS = ("ordinary", "toxic", "sampled_ordinary", "sampled_toxic")
 FEATURES = ("ratio", "strong", "excess", "order")
 # Toxic texts must hold a pair of words so many times for it to be counted.
 MIN_PAIRS = 2
-# Size of the filters that spare tasks from sending keys that no table holds; a fuller filter only spares less.
-FILTER_BITS = 1 << 25
 # Up to so many labels (about 80 MB) are sent to every task; with more, the texts are shuffled to them.
 MAX_SENT_LABELS = 1 << 21
 # Marks the key of a word that is counted as the first of a pair.
@@ -71,21 +70,6 @@ def _pair_key() -> Column:
     return F.shiftleft("before", 21).bitwiseOR(F.shiftrightunsigned("before", 43)).bitwiseXOR(F.col("word"))
 
 
-def _key_filter(keys: DataFrame) -> np.ndarray:
-    """Bits of a filter over the column ``key``, built by the tasks: at most FILTER_BITS in all."""
-    bit, size = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1)), 1 << 15
-    parts = keys.groupBy(F.shiftright(bit, 15).alias("part")).agg(F.bitmap_construct_agg(bit.bitwiseAND(F.lit(size - 1))).alias("bits"))
-    bits = np.zeros((FILTER_BITS // size, size // 8), np.uint8)
-    for row in parts.collect():
-        bits[row.part] = np.frombuffer(row.bits, np.uint8)
-    return bits.ravel()
-
-
-def _may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    at = keys.view(np.uint64) & np.uint64(FILTER_BITS - 1)
-    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
-
 def _labelled(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
     """Words, the words before them, their texts and the labels of the texts, block by block."""
     labels = batch.column("label").to_numpy()
@@ -124,7 +108,7 @@ def _known_pairs(bits: np.ndarray):
         for batch in batches:
             for words, before, text, labels in _labelled(batch):
                 keys, text = np.append(_pair_keys(words, before), before ^ np.uint64(FIRST)), np.append(text, text)
-                known = _may_hold(bits, keys)
+                known = may_hold(bits, keys)
                 keys, text = keys[known], text[known]
                 order = np.argsort(keys)
                 yield _table(keys[order], labels[text[order]], False)
@@ -141,7 +125,7 @@ def _toxic_pairs(texts: DataFrame) -> DataFrame:
     pairs = toxic.mapInArrow(_pairs, "word long, before long").groupBy("word", "before").agg(F.count("*").alias("n"))
     pairs = saved(pairs.where(F.col("n") >= MIN_PAIRS).select(_pair_key().alias("key"), "word", "before"), "toxic-pairs")
     first = F.col("before").bitwiseXOR(F.lit(FIRST))
-    bits = _key_filter(pairs.select(F.explode(F.array("key", first)).alias("key")))
+    bits = key_filter(pairs.select(F.explode(F.array("key", first)).alias("key")))
     counts = saved(texts.where("label >= 0").mapInArrow(_known_pairs(bits), "key long, " + ", ".join(f"{c} long" for c in LABELS))
                    .groupBy("key").agg(*[F.sum(c).alias(c) for c in LABELS]), "toxic-pair-counts")
     firsts = counts.select(F.col("key").alias("first"), *[F.col(c).alias(f"first_{c}") for c in LABELS])
@@ -201,7 +185,7 @@ def _measured(keys: np.ndarray, ratios: np.ndarray, orders: np.ndarray, bits: np
                 known = keys[at] == found if len(keys) else np.zeros(len(found), bool)
                 ratio = ratios[at[known]].astype(np.float64)
                 sums = [np.bincount(text[known], x, minlength=block.n) for x in (ratio, ratio > STRONG, np.maximum(ratio - STRONG, 0), orders[at[known]])]
-                other = ~known & _may_hold(bits, found)
+                other = ~known & may_hold(bits, found)
                 bounds = np.append(0, np.cumsum(np.bincount(text[other], minlength=block.n)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(block.first, block.n), pa.array(n),
@@ -218,7 +202,7 @@ def _features(texts: DataFrame, evidence: DataFrame, unknown: float) -> DataFram
     in it; of that, each word adds the ratio ``unknown``.
     """
     common = evidence.where("common").orderBy("key").toArrow()
-    bits = _key_filter(evidence.where("not common"))
+    bits = key_filter(evidence.where("not common"))
     schema = (f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n long, "
               + ", ".join(f"{name} double" for name in FEATURES) + ", others array<long>")
     partly = saved(texts.mapInArrow(_measured(*[common[c].to_numpy() for c in ("key", "ratio", "order")], bits), schema)

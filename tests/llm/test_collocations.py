@@ -4,7 +4,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
+from eventrecon.llm import collocations as C
 from eventrecon.llm.collocations import collocations
+from eventrecon.llm.key_filters import key_filter
 
 LOWER = {c: c + 32 for c in range(65, 91)}
 
@@ -58,3 +62,14 @@ def test_nothing_to_count(spark):
 def test_columns_with_clashing_names(spark):
     docs = spark.createDataFrame([("b c d", "x", 1, "k")] * 3, "text string, lang string, row long, key string")
     assert [r.phrase for r in collocations(docs, least=3).collect()] == ["b c d"]
+
+
+def test_places_of_rare_pairs_stay_in_their_task(spark):
+    text = "often seen " * 40 + " ".join(f"rare{i}" for i in range(2000))
+    batch = pa.RecordBatch.from_pydict({"text": [text], "row": [7], "tongue": [1]})
+    counts = pa.Table.from_batches(C._pair_counts([batch])).to_pylist()
+    frequent = [(r["key"],) for r in counts if r["n"] >= 30]
+    bits = key_filter(spark.createDataFrame(frequent, "key long"))
+    places = pa.Table.from_batches(C._pair_places(bits)([batch])).to_pylist()
+    assert {k for k, in frequent} <= {r["key"] for r in places}
+    assert 79 <= len(places) < 100
