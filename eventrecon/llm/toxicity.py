@@ -1,12 +1,10 @@
 """Score texts for toxicity with one language model per class.
 
-Both classes follow interpolated Kneser-Ney estimates.  At the lower level, a
-class's count of a word is the number of its texts that hold the word, so a word
-repeated in one text weighs no more.  That count is discounted, and the freed
-mass goes to the same count over all texts, which the classes share.  At the upper
-level stand pairs of successive words that toxic texts hold at least
-:data:`MIN_PAIRS` times.  All other pairs are left to the lower level in both
-classes, as is usual for rare pairs, and need not be counted.
+Both classes follow interpolated Kneser-Ney estimates over pairs of successive
+words.  At the upper level, every pair that the class's texts hold has its count,
+less a discount.  The freed mass goes to the next level, where a word counts by how
+many different words it follows in the class, again less a discount.  The lowest level is
+shared by the classes: there a word has its share of all texts that hold it, labelled or not.
 
 A text is judged by the ratio of its likelihoods per word, together with how much
 of it stems from words and pairs that clearly belong to the toxic class; a logistic
@@ -26,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventrecon.llm.key_filters import key_filter, may_hold
+from eventrecon.llm.key_filters import FILTER_BITS, key_filter, may_hold
 from eventrecon.llm.tables import saved
 from eventrecon.llm.tokens import Block, blocks, list_array, owner
 
@@ -41,12 +39,10 @@ MAX_LABELS = 1_000_000
 # Labelled texts are counted by class, and those of the sample that the classifier learns from apart from the others.
 LABELS = ("ordinary", "toxic", "sampled_ordinary", "sampled_toxic")
 FEATURES = ("ratio", "strong", "excess", "order")
-# Toxic texts must hold a pair of words so many times for it to be counted.
-MIN_PAIRS = 2
 # Up to so many labels (about 80 MB) are sent to every task; with more, the texts are shuffled to them.
 MAX_SENT_LABELS = 1 << 21
-# Marks the key of a word that is counted as the first of a pair.
-FIRST = 0x2545F4914F6CDD1D
+# The filter of known words and pairs has at least 8 bits for each, up to this size (32 MB); above that it lets more unknown ones through.
+MAX_FILTER_BITS = 1 << 28
 
 
 def _words(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,69 +66,45 @@ def _pair_key() -> Column:
     return F.shiftleft("before", 21).bitwiseOR(F.shiftrightunsigned("before", 43)).bitwiseXOR(F.col("word"))
 
 
-def _labelled(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-    """Words, the words before them, their texts and the labels of the texts, block by block."""
-    labels = batch.column("label").to_numpy()
-    for block in blocks(batch.column("text")):
-        yield *_words(block), labels[block.first: block.first + block.n]
-
-
-def _table(keys: np.ndarray, labels: np.ndarray, everything: bool) -> pa.RecordBatch:
-    """How often each of the sorted ``keys`` occurs, by label and, if wanted, in all."""
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    ends = np.append(first[1:], len(keys))
-    counts = [np.append(0, np.cumsum(labels == k)) for k in range(len(LABELS))]
-    columns = {"key": keys[first].view(np.int64)} | ({"n": ends - first} if everything else {})
-    return pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in (columns | {k: c[ends] - c[first] for k, c in zip(LABELS, counts)}).items()})
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Where a new value begins in sorted columns."""
+    n = len(columns[0])
+    return np.flatnonzero(np.append(True, np.logical_or.reduce([x[1:] != x[:-1] for x in columns]))[:n])
 
 
 def _texts_with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The number of texts that hold each word, in all and by label."""
+    """The number of texts that hold each word."""
     for batch in batches:
-        for words, _, text, labels in _labelled(batch):
+        for block in blocks(batch.column("text")):
+            words, _, text = _words(block)
             order = np.argsort(words, kind="stable")
-            words, text = words[order], text[order]
-            new = np.append(True, (words[1:] != words[:-1]) | (text[1:] != text[:-1]))[: len(words)]
-            yield _table(words[new], labels[text[new]], True)
+            words = words[order][_starts(words[order], text[order])]
+            first = _starts(words)
+            yield pa.RecordBatch.from_arrays([pa.array(words[first].view(np.int64)), pa.array(np.diff(np.append(first, len(words))))], ["key", "n"])
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each pair of successive words occurs, by label."""
     for batch in batches:
-        for words, before, *_ in _labelled(batch):
-            yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (words, before)], ["word", "before"])
+        labels = batch.column("label").to_numpy()
+        for block in blocks(batch.column("text")):
+            words, before, text = _words(block)
+            order = np.argsort(_pair_keys(words, before))
+            words, before, label = words[order], before[order], labels[block.first + text[order]]
+            first = _starts(words, before)
+            ends = np.append(first[1:], len(words))
+            counts = [np.append(0, np.cumsum(label == k)) for k in range(len(LABELS))]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (words[first].view(np.int64), before[first].view(np.int64), *[c[ends] - c[first] for c in counts])],
+                                             ["word", "before", *LABELS])
 
 
-def _known_pairs(bits: np.ndarray):
-    """Occurrences by label of the pairs that the filter lets through, and of their first words."""
-    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for words, before, text, labels in _labelled(batch):
-                keys, text = np.append(_pair_keys(words, before), before ^ np.uint64(FIRST)), np.append(text, text)
-                known = may_hold(bits, keys)
-                keys, text = keys[known], text[known]
-                order = np.argsort(keys)
-                yield _table(keys[order], labels[text[order]], False)
-    return of_batches
-
+def _class_pairs(texts: DataFrame) -> DataFrame:
+    """``(word, before)`` and counts by label of all pairs of successive words in labelled texts."""
+    return saved(texts.where("label >= 0").mapInArrow(_pairs, "word long, before long, " + ", ".join(f"{c} long" for c in LABELS))
+                 .groupBy("word", "before").agg(*[F.sum(c).alias(c) for c in LABELS]), "class-pairs")
 
-def _toxic_pairs(texts: DataFrame) -> DataFrame:
-    """``(key, word, before)`` of the pairs that toxic texts hold often enough, with counts by label.
 
-    ``first_<label>`` counts all pairs that begin with the same word.  The other
-    class is counted only where the toxic one has a pair, so most pairs of words never leave their task.
-    """
-    toxic = texts.where(F.col("label").isin(LABELS.index("toxic"), LABELS.index("sampled_toxic")))
-    pairs = toxic.mapInArrow(_pairs, "word long, before long").groupBy("word", "before").agg(F.count("*").alias("n"))
-    pairs = saved(pairs.where(F.col("n") >= MIN_PAIRS).select(_pair_key().alias("key"), "word", "before"), "toxic-pairs")
-    first = F.col("before").bitwiseXOR(F.lit(FIRST))
-    bits = key_filter(pairs.select(F.explode(F.array("key", first)).alias("key")))
-    counts = saved(texts.where("label >= 0").mapInArrow(_known_pairs(bits), "key long, " + ", ".join(f"{c} long" for c in LABELS))
-                   .groupBy("key").agg(*[F.sum(c).alias(c) for c in LABELS]), "toxic-pair-counts")
-    firsts = counts.select(F.col("key").alias("first"), *[F.col(c).alias(f"first_{c}") for c in LABELS])
-    return saved(pairs.join(counts, "key").withColumn("first", first).join(firsts, "first").drop("first"), "counted-toxic-pairs")
-
-
-def _evidence(words: DataFrame, pairs: DataFrame) -> tuple[DataFrame, float]:
+def _evidence(words: DataFrame, pairs: DataFrame, needed: Column) -> tuple[DataFrame, float]:
     """``(key, ratio, order, common)``: how much each word and pair of words speaks for toxic text.
 
     The log of a text's likelihood ratio is the sum of ``ratio`` and ``order``
@@ -140,30 +112,34 @@ def _evidence(words: DataFrame, pairs: DataFrame) -> tuple[DataFrame, float]:
     less the ratio of a word that neither class has seen, which is returned too.  For a pair it is 0.
     ``order`` is what its place says: how much a word leaves to the lower level, and what a pair adds.
     Words and pairs are common if they make up so much of the corpus that at most COMMON of each can.
+    ``needed`` tells the pairs that the texts to be judged can hold.
     """
     ordinary, toxic = classes = LABELS[:2]
-    totals = words.agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in classes],
-                       *[F.count_if(F.col(c) > 0).alias(f"{c}_words") for c in classes]).first().asDict()
-    total = {k: float(max(1, v or 0)) for k, v in totals.items()}
-    shared, chance, unseen = F.col("n") / total["n"], {}, {}
+    pairs = pairs.where(F.col(ordinary) + F.col(toxic) > 0)
+    follows = pairs.groupBy(F.col("word").alias("key")).agg(*[F.count_if(F.col(c) > 0).alias(f"{c}_before") for c in classes])
+    leads = pairs.groupBy(F.col("before").alias("key")).agg(
+        *[F.sum(c).alias(f"{c}_first") for c in classes], *[F.count_if(F.col(c) > 0).alias(f"{c}_after") for c in classes])
+    # Every word of a text is the second of a pair and the first of another, since the text's end counts as a word.
+    seen = saved(follows.join(leads, "key").join(words, "key"), "class-words")
+    n_texts = float(words.agg(F.sum("n")).first()[0] or 1)
+    totals = seen.agg(F.sum(sum(F.col(f"{c}_first") for c in classes)).alias("pairs"), *[F.sum(f"{c}_before").alias(c) for c in classes],
+                      *[F.count_if(F.col(f"{c}_before") > 0).alias(f"{c}_words") for c in classes]).first()
+    chance, spread, unseen = {}, {}, {}
     for c in classes:
-        # A class without any words follows the shared counts alone.
-        unseen[c] = DISCOUNT * total[f"{c}_words"] / total[c] if totals[c] else 1.0
-        chance[c] = F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / total[c] + shared * unseen[c]
+        # A class without any words follows the shared counts alone, and so does what follows a word that the class lacks.
+        total = float(totals[c] or 1)
+        unseen[c] = DISCOUNT * totals[f"{c}_words"] / total if totals[c] else 1.0
+        chance[c] = F.greatest(F.col(f"{c}_before") - DISCOUNT, F.lit(0.0)) / total + F.col("n") / n_texts * unseen[c]
+        spread[c] = F.when(F.col(f"{c}_first") > 0, DISCOUNT * F.col(f"{c}_after") / F.col(f"{c}_first")).otherwise(1.0)
     unknown = float(np.log(unseen[toxic] / unseen[ordinary]))
-    pairs = pairs.where(F.col(toxic) >= MIN_PAIRS)
-    kept = {c: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / F.greatest(f"first_{c}", F.lit(1)) for c in classes}
-    spread = pairs.groupBy(F.col("before").alias("key")).agg(*[(1 - F.sum(x)).alias(f"{c}_spread") for c, x in kept.items()])
-    seen = words.where(" + ".join(classes) + " > 0")
-    alone = seen.join(spread, "key", "left").select(
-        "key", (F.log(chance[toxic] / chance[ordinary]) - unknown).alias("ratio"),
-        F.coalesce(F.log(F.col(f"{toxic}_spread") / F.col(f"{ordinary}_spread")), F.lit(0.0)).alias("order"), (F.col("n") * COMMON >= total["n"]).alias("common"))
-    known = pairs.join(seen.select(F.col("key").alias("word"), *[x.alias(f"{c}_chance") for c, x in chance.items()]), "word")
-    known = known.join(spread.withColumnRenamed("key", "before"), "before")
-    more = {c: F.log1p(x / (F.col(f"{c}_spread") * F.col(f"{c}_chance"))) for c, x in kept.items()}
-    n = F.col(ordinary) + F.col(toxic)
-    often = n * COMMON >= float(pairs.agg(F.sum(n)).first()[0] or 0)
-    found = alone.union(known.select("key", F.lit(0.0), more[toxic] - more[ordinary], often))
+    alone = seen.select("key", (F.log(chance[toxic] / chance[ordinary]) - unknown).alias("ratio"),
+                        F.log(spread[toxic] / spread[ordinary]).alias("order"), (F.col("n") * COMMON >= n_texts).alias("common"))
+    # What a class's count adds to a pair's chance, as a multiple of what the lower level gives it.
+    known = (pairs.where(needed).join(seen.select(F.col("key").alias("word"), *[x.alias(f"{c}_chance") for c, x in chance.items()]), "word")
+             .join(seen.select(F.col("key").alias("before"), *[F.col(f"{c}_after") for c in classes]), "before"))
+    more = {c: F.when(F.col(c) > 0, F.log1p((F.col(c) - DISCOUNT) / (DISCOUNT * F.col(f"{c}_after") * F.col(f"{c}_chance")))).otherwise(0.0) for c in classes}
+    often = (F.col(ordinary) + F.col(toxic)) * COMMON >= float(totals["pairs"] or 0)
+    found = alone.union(known.select(_pair_key(), F.lit(0.0), more[toxic] - more[ordinary], often))
     return saved(found.select("key", *[F.col(c).cast("float").alias(c) for c in ("ratio", "order")], "common"), "toxicity-evidence"), unknown
 
 
@@ -202,12 +178,13 @@ def _features(texts: DataFrame, evidence: DataFrame, unknown: float) -> DataFram
     in it; of that, each word adds the ratio ``unknown``.
     """
     common = evidence.where("common").orderBy("key").toArrow()
-    bits = key_filter(evidence.where("not common"))
+    rare = evidence.where("not common")
+    bits = key_filter(rare, min(MAX_FILTER_BITS, max(FILTER_BITS, 1 << (8 * rare.count()).bit_length())))
     schema = (f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n long, "
               + ", ".join(f"{name} double" for name in FEATURES) + ", others array<long>")
     partly = saved(texts.mapInArrow(_measured(*[common[c].to_numpy() for c in ("key", "ratio", "order")], bits), schema)
                    .withColumn("row", F.monotonically_increasing_id()), "partly-scored")
-    others = (partly.select("row", F.explode("others").alias("key")).join(evidence.where("not common"), "key")
+    others = (partly.select("row", F.explode("others").alias("key")).join(rare, "key")
               .groupBy("row").agg(*[x.alias(f"more_{name}") for name, x in zip(FEATURES, _sums())]))
     ratio, strong, excess, order = [F.col(name) + F.coalesce(f"more_{name}", F.lit(0.0)) for name in FEATURES]
     n = F.greatest("n", F.lit(1))
@@ -260,16 +237,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, max_lab
     texts = docs.select("doc_id", "text")
     counted = texts.join(known.withColumn("label", F.col("toxic") + F.when(sampled, 2).otherwise(0)), "doc_id", "left").select(
         "text", F.coalesce("label", F.lit(-1)).cast("long").alias("label"))
-    words = saved(counted.mapInArrow(_texts_with_words, ", ".join(f"{c} long" for c in ("key", "n", *LABELS)))
-                  .groupBy("key").agg(*[F.sum(c).alias(c) for c in ("n", *LABELS)]), "toxicity-words")
-    pairs = _toxic_pairs(counted)
+    words = saved(texts.mapInArrow(_texts_with_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "toxicity-words")
+    pairs = _class_pairs(counted)
     # The classifier must see its sample as it will see new texts, so the sample is judged by the other texts' counts.
     sample = known.where(sampled)
-    unbiased = _features(texts.join(sample, "doc_id", "left_semi"), *_evidence(words, pairs))
+    unbiased = _features(texts.join(sample, "doc_id", "left_semi"), *_evidence(words, pairs, F.expr("sampled_ordinary + sampled_toxic > 0")))
     rows = unbiased.join(sample, "doc_id").select(*FEATURES, "toxic").toArrow()
-    words = words.withColumns({c: F.col(c) + F.col(f"sampled_{c}") for c in LABELS[:2]})
-    pairs = pairs.withColumns({f"{x}{c}": F.col(f"{x}{c}") + F.col(f"{x}sampled_{c}") for x in ("", "first_") for c in LABELS[:2]})
-    measured = saved(_features(texts, *_evidence(words, pairs)), "toxicity-features")
+    pairs = pairs.withColumns({c: F.col(c) + F.col(f"sampled_{c}") for c in LABELS[:2]})
+    measured = saved(_features(texts, *_evidence(words, pairs, F.lit(True))), "toxicity-features")
     weights = fit_logistic(np.stack([rows[c].to_numpy() for c in FEATURES], 1), rows["toxic"].to_numpy())
     odds = F.lit(float(weights[-1]))
     for name, weight in zip(FEATURES, weights):
