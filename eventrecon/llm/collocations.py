@@ -5,7 +5,8 @@ where each frequent phrase of some length stands, sorted by text and position.
 Joining it with itself at adjacent positions gives the phrases that are one word
 longer; these are counted in groups, and only the occurrences of frequent groups
 go on to the next length.  No phrase can be more frequent than its parts, so
-nothing is missed.
+nothing is missed.  Adjacent occurrences share a text, so the tasks that read the
+texts join them there, and only the counts are shuffled.
 
 Words are told apart by 64-bit hashes that include the language; a phrase is
 known by its two parts, each one word shorter.  Positions skip a number where
@@ -30,7 +31,7 @@ ENDS_PIECE[list(b".,;:!?\x0a\x0b\x0c\x0d")] = True
 ENDS_WORD = ENDS_PIECE.copy()
 ENDS_WORD[list(b"\x20\x09")] = True
 SCALE = 2_000_000
-# The filter of frequent pairs has at least 8 bits for each, up to this size (32 MB); above that it lets more rare ones through.
+# The filters of frequent phrases have at least 8 bits for each, up to this size (32 MB); above that they let more rare ones through.
 MAX_FILTER_BITS = 1 << 28
 
 
@@ -106,12 +107,49 @@ def _pair_places(bits: np.ndarray):
     return of_batches
 
 
-def _longer(places: DataFrame) -> DataFrame:
-    """Join each occurrence with the one at the next position of its text: ``row, at, left, right``."""
-    order = Window.partitionBy("row").orderBy("at")
-    follows = F.lead("at").over(order) == F.col("at") + 1
-    return places.select("row", "at", F.col("key").alias("left"), F.when(follows, F.lead("key").over(order)).alias("right")
-                         ).where(F.col("right").isNotNull())
+def _longer(at: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join each occurrence with the one at the next position: positions, and the keys of both parts."""
+    follows = np.flatnonzero(at[1:] == at[:-1] + 1)
+    return at[follows], keys[follows], keys[follows + 1]
+
+
+def _phrase_key(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A key for two overlapping parts; turned by other bits than in a pair, so that the words they share do not cancel out."""
+    return (left << np.uint64(13) | left >> np.uint64(51)) ^ right
+
+
+def _right_part(phrase: str, left: str) -> Column:
+    return F.shiftleft(left, 13).bitwiseOR(F.shiftrightunsigned(left, 51)).bitwiseXOR(F.col(phrase))
+
+
+def _phrase_counts(filters: list[np.ndarray]):
+    """Occurrences in a block of each phrase whose parts the filters let through, with its left part.
+
+    There is a filter for each length from 2 on; the phrases are one word longer than those of the last.
+    """
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for places in _pair_places(filters[0])(batches):
+            at, left, right = _longer(places["at"].to_numpy(), places["key"].to_numpy().view(np.uint64))
+            for bits in filters[1:]:
+                keys = _phrase_key(left, right)
+                known = may_hold(bits, keys)
+                at, left, right = _longer(at[known], keys[known])
+            keys, one, counts = np.unique(_phrase_key(left, right), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(left[one].view(np.int64)), pa.array(counts)], ["key", "left", "n"])
+    return of_batches
+
+
+def _left_words(bits: np.ndarray):
+    """The left word of each pair that the filter lets through, once a block."""
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for places in _pair_places(bits)(batches):
+            yield places.filter(places["word"].is_valid()).select(["key", "word"])
+    return of_batches
+
+
+def _filter(keys: DataFrame) -> np.ndarray:
+    """Most places are of rare phrases; the filter keeps them out of the joins."""
+    return key_filter(keys, min(MAX_FILTER_BITS, max(FILTER_BITS, 1 << (8 * keys.count()).bit_length())))
 
 
 def _described(groups: DataFrame, parts: DataFrame) -> DataFrame:
@@ -140,20 +178,17 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFra
     pairs = saved(texts.mapInArrow(_pair_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(frequent),
                   "phrase-pairs")
     numbered = texts.withColumn("row", F.monotonically_increasing_id())
-    # Most places are of rare pairs; the filter keeps them from being shuffled to the join.
-    size = min(MAX_FILTER_BITS, max(FILTER_BITS, 1 << (8 * pairs.count()).bit_length()))
-    places = saved(numbered.mapInArrow(_pair_places(key_filter(pairs, size)), "row long, at long, key long, word long")
-                   .join(pairs.select("key"), "key", "left_semi"), "phrase-places-2")
-    parts = places.groupBy("key").agg(F.min("word").alias("left")).withColumn("right", _right_word("key", "left"))
+    filters = [_filter(pairs)]
+    parts = (numbered.mapInArrow(_left_words(filters[0]), "key long, word long").groupBy("key").agg(F.min("word").alias("left"))
+             .withColumn("right", _right_word("key", "left")))
     found = [saved(_described(pairs.join(parts, "key"), known), "phrases-2")]
     for length in range(3, longest + 1):
-        joined = saved(_longer(places), f"phrase-joins-{length}")
-        groups = saved(joined.groupBy("left", "right").agg(F.sum(F.lit(1)).cast("long").alias("n")).where(frequent)
-                       .withColumn("key", F.xxhash64("left", "right")), f"phrase-groups-{length}")
+        groups = saved(numbered.mapInArrow(_phrase_counts(filters), "key long, left long, n long")
+                       .groupBy("key").agg(F.min("left").alias("left"), F.sum("n").alias("n")).where(frequent)
+                       .withColumn("right", _right_part("key", "left")), f"phrase-groups-{length}")
         found.append(saved(_described(groups, found[-1]), f"phrases-{length}"))
         if length < longest:
-            places = saved(joined.select("row", "at", F.xxhash64("left", "right").alias("key"))
-                           .join(groups.select("key"), "key", "left_semi").select("row", "at", "key"), f"phrase-places-{length}")
+            filters.append(_filter(groups))
     return totals, found
 
 

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 
 from eventrecon.llm import collocations as C
@@ -73,3 +74,12 @@ def test_places_of_rare_pairs_stay_in_their_task(spark):
     places = pa.Table.from_batches(C._pair_places(bits)([batch])).to_pylist()
     assert {k for k, in frequent} <= {r["key"] for r in places}
     assert 79 <= len(places) < 100
+
+
+def test_only_counts_of_longer_phrases_leave_their_task(spark):
+    text = "one two three four. " * 500 + "two three, four one two. " * 100
+    batch = pa.RecordBatch.from_pydict({"text": [text, text], "row": [7, 8], "tongue": [1, 1]})
+    everything = np.full(1 << 12, 255, np.uint8)
+    for filters, want in (([everything], [200, 1000, 1000]), ([everything] * 2, [1000])):
+        counts = pa.Table.from_batches(C._phrase_counts(filters)([batch])).to_pylist()
+        assert sorted(r["n"] for r in counts) == want
