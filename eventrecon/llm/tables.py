@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -37,11 +37,10 @@ def briefly_saved(df: DataFrame, name: str) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the ``with`` block, Spark deletes the shuffle files of each query as soon as it ends."""
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A setting that holds within the ``with`` block."""
     before = spark.conf.get(name, None)
-    spark.conf.set(name, "true")
+    spark.conf.set(name, value)
     try:
         yield
     finally:
@@ -51,6 +50,16 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the ``with`` block, Spark deletes the shuffle files of each query as soon as it ends."""
+    return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def hash_joins(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the ``with`` block, Spark joins without sorting where each partition of one side has at most 64 MB."""
+    return _setting(spark, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m")
+
+
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 

@@ -10,6 +10,7 @@ batch; a single text is never cut.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,16 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
+@cache
+def _usual_powers(base: int) -> np.ndarray:
+    return powers(base, BLOCK_BYTES + 1)
+
+
+def _known_powers(base: int, n: int) -> np.ndarray:
+    """Like :func:`powers`, but computed only once for up to a block's bytes; not to be changed."""
+    return _usual_powers(base)[:n] if n <= BLOCK_BYTES + 1 else powers(base, n)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over the whole range (a bijection)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -48,8 +59,8 @@ class SpanHasher:
     def __init__(self, codes: np.ndarray):
         n = len(codes)
         self.sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(codes * powers(_BASE, n), out=self.sums[1:])
-        self.back = powers(_INVERSE_BASE, n + 1)
+        np.cumsum(codes * _known_powers(_BASE, n), out=self.sums[1:])
+        self.back = _known_powers(_INVERSE_BASE, n + 1)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.back[starts] + (ends - starts).astype(np.uint64))
